@@ -3,7 +3,8 @@ stored tables as ``<name>.parquet``, and returns a DataFrame."""
 
 from __future__ import annotations
 
-from airmesh.plans import airlines, corridor, distance, network, tables
+from airmesh.plans import (airlines, approx, changes, connectivity, corridor, distance, feeds, network, quality, ranking,
+                           routing, streams, tables)
 
 JOBS = {
     # single tables and the served-airport graph
@@ -59,4 +60,44 @@ JOBS = {
     "corridor_arrivals": corridor.corridor_arrivals,
     "country_itineraries": corridor.country_itineraries,
     "two_country_search": corridor.two_country_search,
+    # connectivity
+    "connected_components": connectivity.connected_components,
+    "component_sizes": connectivity.component_sizes,
+    "isolated_airports": connectivity.isolated_airports,
+    "outside_main_network": connectivity.outside_main_network,
+    "country_network_summary": connectivity.country_network_summary,
+    # route searches
+    "shortest_route": routing.shortest_route,
+    "longest_route": routing.longest_route,
+    "distances_from_airport": routing.distances_from_airport,
+    # ranks
+    "airport_pagerank": ranking.airport_pagerank,
+    "approx_pagerank": ranking.approx_pagerank,
+    "pagerank_top_bottom": ranking.pagerank_top_bottom,
+    # delivered files
+    "load_route_network": feeds.load_route_network,
+    "parse_airport_lines": feeds.parse_airport_lines,
+    "parse_airline_lines": feeds.parse_airline_lines,
+    "parse_route_lines": feeds.parse_route_lines,
+    "rejected_feed_lines": feeds.rejected_feed_lines,
+    "lenient_numeric_fields": feeds.lenient_numeric_fields,
+    "raw_dialect_airport_lines": feeds.raw_dialect_airport_lines,
+    "headerless_airport_lines": feeds.headerless_airport_lines,
+    "split_trim_lines": feeds.split_trim_lines,
+    # the change feed
+    "apply_route_changes": changes.apply_route_changes,
+    "route_state_as_of": changes.route_state_as_of,
+    "route_change_dedup_stream": streams.route_change_dedup_stream,
+    "route_change_daily_counts": streams.route_change_daily_counts,
+    "airline_change_totals_stream": streams.airline_change_totals_stream,
+    "hourly_change_counts_watermarked": streams.hourly_change_counts_watermarked,
+    # quality
+    "airport_data_quality": quality.airport_data_quality,
+    "route_data_quality": quality.route_data_quality,
+    "canonical_airports": quality.canonical_airports,
+    "airport_country_imputation": quality.airport_country_imputation,
+    # approximate summaries
+    "approx_distinct_endpoints": approx.approx_distinct_endpoints,
+    "approx_degree_quantiles": approx.approx_degree_quantiles,
+    "approx_top_routes": approx.approx_top_routes,
 }
