@@ -1,15 +1,19 @@
 """Weakly connected components, labelled by the lowest vertex id of each component.
 
-Each round takes, for every vertex, the lowest label among itself and its neighbours, then
-jumps every label to its own label's label. Labels only decrease and are always ids in the same
-component, so the fixed point gives each component its lowest id. Jumping doubles how far a
-label travels per round, so a long chain needs logarithmically many rounds rather than as many
-as it is long.
-
-The neighbour list is built once, hash-partitioned by vertex and checkpointed, so each round
-shuffles only vertex-sized label tables and the partial minima. Labels are checkpointed every
-round, which keeps the plan short and lets a lost executor recompute from the last round. Only
-the number of changed labels reaches the driver.
+The alternating large-star / small-star algorithm (Kiveris et al., "Connected Components in
+MapReduce and Beyond", SoCC 2014) rewrites the edge set until every component is a star around
+its lowest vertex:
+
+* large-star: every vertex ``u`` links each larger neighbour to the lowest vertex of its own
+  neighbourhood (itself included);
+* small-star: every vertex ``u`` links itself and each smaller neighbour to the lowest of them.
+
+Both steps keep components intact and only shrink labels, and the number of rounds grows with
+the logarithm of the graph size, not with its diameter, so a long chain settles quickly. Each
+step is one grouping and one join over edge pairs; minima are partial aggregates, and the join
+partitions of a star's centre are split by adaptive skew handling. Every round is written as a
+table in the checkpoint folder, which cuts the lineage; only a count of changed edges reaches
+the driver.
 """
 
 from __future__ import annotations
@@ -17,17 +21,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmesh.session import checkpoint_dir
+from airmesh.session import checkpoint_dir, materialize
 
 DEFAULT_MAX_ROUNDS = 64
 
 
 def undirected_pairs(edges: DataFrame) -> DataFrame:
-    """Distinct ``(u, v)`` neighbour pairs in both directions, self-loops left out."""
+    """Each undirected edge once as ``(hi, lo)`` with ``hi > lo``; self-loops left out."""
     e = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    both = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        e.select(F.col("dst").alias("u"), F.col("src").alias("v")))
-    return both.distinct()
+    return e.select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")).distinct()
+
+
+def _large_star(pairs: DataFrame) -> DataFrame:
+    both = pairs.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        pairs.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    low = both.groupBy("u").agg(F.min("v").alias("m"))
+    low = low.select("u", F.least(F.col("u"), F.col("m")).alias("m"))
+    linked = both.filter(F.col("v") > F.col("u")).join(low, "u")
+    return linked.select(F.col("v").alias("hi"), F.col("m").alias("lo")).filter(F.col("hi") != F.col("lo")).distinct()
+
+
+def _small_star(pairs: DataFrame) -> DataFrame:
+    low = pairs.groupBy("hi").agg(F.min("lo").alias("m"))
+    members = pairs.join(low, "hi")
+    around = members.select(F.col("lo").alias("hi"), F.col("m").alias("lo")).filter(F.col("hi") != F.col("lo"))
+    centre = low.select("hi", F.col("m").alias("lo"))
+    return around.unionByName(centre).distinct()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
@@ -35,29 +54,17 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
     Raises ``RuntimeError`` rather than returning partial labels if ``max_rounds`` is reached.
     """
-    spark = vertices.sparkSession
-    checkpoint_dir(spark)
-    nbr = undirected_pairs(edges).repartition("u").checkpoint(eager=True)
-    first = nbr.groupBy("u").agg(F.min("v").alias("m"))
-    labels = (vertices.select("id").distinct()
-              .join(first.withColumnRenamed("u", "id"), "id", "left")
-              .select("id", F.least(F.col("id"), F.coalesce(F.col("m"), F.col("id"))).alias("label"))
-              .checkpoint(eager=True))
+    checkpoint_dir(vertices.sparkSession)
+    pairs = materialize(undirected_pairs(edges), "components")
     for _ in range(max_rounds):
-        msg = (nbr.join(labels.withColumnRenamed("id", "u"), "u")
-               .groupBy("v").agg(F.min("label").alias("m")))
-        hooked = (labels.join(msg.withColumnRenamed("v", "id"), "id", "left")
-                  .select("id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label"))
-                  .persist())
-        jumped = hooked.join(hooked.select(F.col("id").alias("label"), F.col("label").alias("label2")), "label")
-        step = (jumped.select("id", F.least(F.col("label"), F.col("label2")).alias("label"))
-                .join(labels.withColumnRenamed("label", "old"), "id")
-                .checkpoint(eager=True))
-        hooked.unpersist()
-        changed = step.filter(F.col("label") != F.col("old")).count()
-        labels = step.select("id", "label")
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
+        step = materialize(_small_star(_large_star(pairs)), "components")
+        added = step.join(pairs, ["hi", "lo"], "left_anti").count()
+        removed = pairs.join(step, ["hi", "lo"], "left_anti").count()
+        pairs = step
+        if added == 0 and removed == 0:
+            labels = pairs.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("component"))
+            out = vertices.select("id").distinct().join(labels, "id", "left")
+            return out.select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
     raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airmesh.functions.geo import EARTH_RADIUS_KM, haversine_km, metres
-from airmesh.session import checkpoint_dir
+from airmesh.session import checkpoint_dir, materialize
 
 POINTS_PER_CELL = 4.0
 
@@ -65,7 +65,7 @@ def nearest_labelled(targets: DataFrame, labelled: DataFrame) -> DataFrame:
     width = min(2.0, math.sqrt(4 * math.pi * POINTS_PER_CELL / n_labelled))
     pts = _xyz(labelled.select(F.col("id").alias("neighbor_id"), "label",
                                F.col("latitude").alias("latitude"), F.col("longitude").alias("longitude")))
-    open_targets = _xyz(targets.select("id", "latitude", "longitude")).checkpoint(eager=True)
+    open_targets = materialize(_xyz(targets.select("id", "latitude", "longitude")), "nearest")
     found = None
     while True:
         last = width >= 2.0
@@ -79,13 +79,12 @@ def nearest_labelled(targets: DataFrame, labelled: DataFrame) -> DataFrame:
                 .agg(F.min(F.struct("distance_m", "neighbor_id", "label")).alias("b"))
                 .select("id", "latitude", "longitude", "b.distance_m", "b.neighbor_id", "b.label"))
         settled = best if last else best.filter(F.col("distance_m") + 2 < F.lit(_safe_metres(width)))
-        settled = settled.checkpoint(eager=True)
+        settled = materialize(settled, "nearest")
         found = settled if found is None else found.unionByName(settled)
         if last:
             break
-        open_targets = (open_targets.join(settled.select("id", "latitude", "longitude"),
-                                          ["id", "latitude", "longitude"], "left_anti")
-                        .checkpoint(eager=True))
+        open_targets = materialize(open_targets.join(settled.select("id", "latitude", "longitude"),
+                                                     ["id", "latitude", "longitude"], "left_anti"), "nearest")
         if open_targets.isEmpty():
             break
         width = min(2.0, width * 2)

@@ -7,7 +7,7 @@ list element by element.
 Shortest routes use a frontier Bellman-Ford: each round extends only the vertices whose best
 path improved in the previous round and keeps, per vertex, the least ``(distance, legs, path)``.
 Because the ordering is lexicographic and prefixes of best paths are best paths, one entry per
-vertex is exact. Rounds are checkpointed and only the size of the frontier reaches the driver.
+vertex is exact. Each round is written as a table, which cuts the lineage; only whether the frontier is empty reaches the driver.
 
 The longest simple route within a bounded number of legs is found exactly by meeting in the
 middle: two-leg half-routes from the source and into the target, joined on the middle airport.
@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmesh.session import checkpoint_dir
+from airmesh.session import checkpoint_dir, materialize
 
 DEFAULT_MAX_ROUNDS = 1000
 
@@ -41,10 +41,11 @@ def single_source(pairs: DataFrame, source: DataFrame, target: DataFrame | None
     """
     spark = pairs.sparkSession
     checkpoint_dir(spark)
-    adj = pairs.select("src", "dst", "w").repartition("src").checkpoint(eager=True)
+    adj = materialize(pairs.select("src", "dst", "w"), "routes")
     best = source.select(
         "id", F.lit(0).cast("bigint").alias("distance_m"), F.lit(0).alias("legs"),
-        F.array(F.col("id").cast("bigint")).alias("path")).checkpoint(eager=True)
+        F.array(F.col("id").cast("bigint")).alias("path"))
+    best = materialize(best, "routes")
     frontier = best
     for _ in range(max_rounds):
         if target is not None:
@@ -61,8 +62,8 @@ def single_source(pairs: DataFrame, source: DataFrame, target: DataFrame | None
         step = (merged.select("id", F.when(better, F.col("c")).otherwise(F.col("o")).alias("b"),
                               better.alias("improved"))
                 .select("id", F.col("b.distance_m").alias("distance_m"), F.col("b.legs").alias("legs"),
-                        F.col("b.path").alias("path"), "improved")
-                .checkpoint(eager=True))
+                        F.col("b.path").alias("path"), "improved"))
+        step = materialize(step, "routes")
         frontier = step.filter("improved").drop("improved")
         best = step.drop("improved")
         if frontier.isEmpty():
@@ -171,7 +172,7 @@ def _longest_by_enumeration(pairs: DataFrame, source_id: DataFrame, target_id: D
     for level in range(1, max_legs):
         nxt = (p.join(frontier.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id")).distinct()
                .join(hops.select("id"), "id", "left_anti"))
-        hops = hops.unionByName(nxt.withColumn("h", F.lit(level))).checkpoint(eager=True)
+        hops = materialize(hops.unionByName(nxt.withColumn("h", F.lit(level))), "routes")
         frontier = hops.filter(F.col("h") == level).select("id")
     partial = (source_id.crossJoin(t).filter(F.col("id") != F.col("t"))
                .select(F.array(F.col("id")).alias("path"), F.col("id").alias("last"), F.lit(0).cast("bigint").alias("d"), "t"))
@@ -187,6 +188,7 @@ def _longest_by_enumeration(pairs: DataFrame, source_id: DataFrame, target_id: D
         done = finished if done is None else done.unionByName(finished)
         partial = (step.filter(F.col("last") != F.col("t"))
                    .join(hops.withColumnRenamed("id", "last"), "last")
-                   .filter(F.col("h") <= left).drop("h").checkpoint(eager=True))
+                   .filter(F.col("h") <= left).drop("h"))
+        partial = materialize(partial, "routes")
     return (done.orderBy(F.col("distance_m").desc(), F.col("legs"), F.col("path")).limit(1)
             .select("path", F.col("legs").cast("int").alias("legs"), F.col("distance_m").cast("bigint").alias("distance_m")))

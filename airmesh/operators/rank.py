@@ -5,9 +5,10 @@ parallel edges and self-loops in the sum and in the out-degree; sinks pass nothi
 start at ``reset``. When the round's largest change is within the tolerance the loop stops, and
 the ranks are scaled to add up to the number of vertices.
 
-Parallel edges are merged into weights once, and the weights are hash-partitioned by source and
-checkpointed, so a round shuffles only the vertex-sized rank table and the partial sums per
-destination. Ranks are checkpointed each round; only the largest change reaches the driver.
+Parallel edges are merged into weights once and written as a table, so a round joins the
+vertex-sized rank table to them and shuffles only the partial sums per destination. Ranks are
+written as a table each round, which cuts the lineage; only the largest change reaches the
+driver.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmesh.session import checkpoint_dir
+from airmesh.session import checkpoint_dir, materialize
 
 DEFAULT_MAX_ITER = 500
 
@@ -38,18 +39,17 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
-    weights = edge_weights(edges).repartition("src").checkpoint(eager=True)
+    weights = materialize(edge_weights(edges), "pagerank")
     ids = vertices.select("id").distinct()
-    ranks = ids.select("id", F.lit(float(reset)).alias("rank")).checkpoint(eager=True)
+    ranks = materialize(ids.select("id", F.lit(float(reset)).alias("rank")), "pagerank")
     limit = max_iter if max_iter is not None else DEFAULT_MAX_ITER
     settled = False
     for _ in range(limit):
         sums = (weights.join(ranks.withColumnRenamed("id", "src"), "src")
                 .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("rank")).alias("s")))
         new = F.lit(float(reset)) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))
-        step = (ranks.join(sums, "id", "left")
-                .select("id", new.alias("rank"), F.col("rank").alias("old"))
-                .checkpoint(eager=True))
+        step = materialize(ranks.join(sums, "id", "left")
+                           .select("id", new.alias("rank"), F.col("rank").alias("old")), "pagerank")
         change = F.abs(F.col("rank") - F.col("old"))
         if relative:
             change = change / F.col("old")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airmesh.operators import rank
 from airmesh.plans import params
 from airmesh.plans.network import load_graph
+from airmesh.session import materialize
 
 APPROX_RELATIVE_TOL = 2e-4
 
@@ -29,7 +30,7 @@ def pagerank_top_bottom(spark: SparkSession, folder: str, k: int = params.PAGERA
     """The ``k`` airports of highest and of lowest PageRank, ties to the lowest id."""
     g = load_graph(spark, folder)
     ranks = rank.pagerank(g.vertices, g.edges, reset=params.PAGERANK_RESET, tol=params.PAGERANK_TOL)
-    ranks = ranks.checkpoint(eager=True)
+    ranks = materialize(ranks, "pagerank")
     top_order = [F.col("rank").desc(), F.col("id")]
     low_order = [F.col("rank").asc(), F.col("id")]
     top = (ranks.orderBy(*top_order).limit(k)

@@ -64,3 +64,13 @@ def work_dir(spark: SparkSession, job: str) -> str:
     checkpoint folder, so that written tables live on shared storage."""
     root = spark.conf.get(WORK_DIR_CONF, None) or os.path.join(checkpoint_dir(spark), "tables")
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, tag: str = "step"):
+    """Writes ``df`` as a Parquet table in a fresh folder under the checkpoint folder and reads
+    it back: the lineage is cut, and the next step plans from a plain file scan whose size Spark
+    measures anew. Iterative jobs use this once per round."""
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "rounds", f"{tag}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
