@@ -6,9 +6,9 @@ start at ``reset``. When the round's largest change is within the tolerance the
 the ranks are scaled to add up to the number of vertices.
 
 Parallel edges are merged into weights once and written as a table, so a round joins the
-vertex-sized rank table to them and shuffles only the partial sums per destination. Ranks are
-written as a table each round, which cuts the lineage; only the largest change reaches the
-driver.
+vertex-sized rank table to them and shuffles only the partial sums per destination. Several
+rounds are computed per pass and written as one table, which cuts the lineage; only the largest
+change of each round reaches the driver.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from airmesh.session import checkpoint_dir, materialize
 
 DEFAULT_MAX_ITER = 500
+# Rounds computed per pass before a table is written: the plan grows with this, and a lost
+# executor recomputes at most one pass.
+ROUNDS_PER_PASS = 4
 
 
 def edge_weights(edges: DataFrame) -> DataFrame:
@@ -28,6 +31,14 @@ def edge_weights(edges: DataFrame) -> DataFrame:
     return mult.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("w"))
 
 
+def _advance(weights: DataFrame, ranks: DataFrame, src_col: str, reset: float) -> DataFrame:
+    """One round from the ranks in ``src_col`` of ``ranks(id, ...)``: a ``rank`` column per id."""
+    sums = (weights.join(ranks.select(F.col("id").alias("src"), F.col(src_col).alias("_r")), "src")
+            .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("_r")).alias("_s")))
+    new = F.lit(float(reset)) + F.lit(1.0 - reset) * F.coalesce(F.col("_s"), F.lit(0.0))
+    return ranks.select("id", src_col).join(sums, "id", "left").select("id", new.alias("rank"))
+
+
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-5,
              max_iter: int | None = None, relative: bool = False) -> DataFrame:
     """``id, rank`` for every vertex.
@@ -36,30 +47,45 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     rank when ``relative``), or after ``max_iter`` rounds when that is given. Without
     ``max_iter``, failing to settle within a generous bound raises instead of returning
     unsettled ranks.
+
+    Rounds run ``ROUNDS_PER_PASS`` at a time: one pass computes the next few rank vectors side
+    by side, writes them as one table and reads back the largest change of each round, then
+    continues from the first round that settled, so the result is that of one round at a time.
     """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
     weights = materialize(edge_weights(edges), "pagerank")
     ids = vertices.select("id").distinct()
-    ranks = materialize(ids.select("id", F.lit(float(reset)).alias("rank")), "pagerank")
+    ranks = materialize(ids.select("id", F.lit(float(reset)).alias("r0")), "pagerank")
     limit = max_iter if max_iter is not None else DEFAULT_MAX_ITER
-    settled = False
-    for _ in range(limit):
-        sums = (weights.join(ranks.withColumnRenamed("id", "src"), "src")
-                .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("rank")).alias("s")))
-        new = F.lit(float(reset)) + F.lit(1.0 - reset) * F.coalesce(F.col("s"), F.lit(0.0))
-        step = materialize(ranks.join(sums, "id", "left")
-                           .select("id", new.alias("rank"), F.col("rank").alias("old")), "pagerank")
-        change = F.abs(F.col("rank") - F.col("old"))
-        if relative:
-            change = change / F.col("old")
-        largest = step.agg(F.max(change)).first()[0]
-        ranks = step.select("id", "rank")
-        if largest is None or largest <= tol:
-            settled = True
-            break
-    if not settled and max_iter is None:
+    done = 0
+    while done < limit:
+        width = min(ROUNDS_PER_PASS, limit - done)
+        table = ranks.select("id", "r0")
+        for k in range(1, width + 1):
+            nxt = _advance(weights, table, f"r{k - 1}", reset).withColumnRenamed("rank", f"r{k}")
+            table = table.join(nxt, "id")
+        table = materialize(table, "pagerank")
+        changes = []
+        for k in range(1, width + 1):
+            change = F.abs(F.col(f"r{k}") - F.col(f"r{k - 1}"))
+            if relative:
+                change = change / F.col(f"r{k - 1}")
+            changes.append(F.max(change).alias(f"c{k}"))
+        largest = table.agg(*changes).first()
+        settled_at = next((k for k in range(1, width + 1) if largest[k - 1] is None or largest[k - 1] <= tol), None)
+        if settled_at is not None:
+            ranks = table.select("id", F.col(f"r{settled_at}").alias("r0"))
+            return _normalised(ranks)
+        ranks = table.select("id", F.col(f"r{width}").alias("r0"))
+        done += width
+    if max_iter is None:
         raise RuntimeError(f"PageRank did not settle within {limit} rounds")
-    total = ranks.agg(F.sum("rank").alias("t"), F.count(F.lit(1)).alias("n"))
+    return _normalised(ranks)
+
+
+def _normalised(ranks: DataFrame) -> DataFrame:
+    """Ranks scaled by one factor so that they add up to the number of vertices."""
+    total = ranks.agg(F.sum("r0").alias("t"), F.count(F.lit(1)).alias("n"))
     return (ranks.crossJoin(F.broadcast(total))
-            .select("id", (F.col("rank") * F.col("n") / F.col("t")).alias("rank")))
+            .select("id", (F.col("r0") * F.col("n") / F.col("t")).alias("rank")))
