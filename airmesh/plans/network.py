@@ -21,9 +21,16 @@ def load_graph(spark: SparkSession, folder: str, edge_extra: tuple[str, ...] = (
     return gr.valid_graph(tables.airports(spark, folder), tables.routes(spark, folder), edge_extra=edge_extra)
 
 
+def load_triplet_graph(spark: SparkSession, folder: str, edge_extra: tuple[str, ...] = ()) -> gr.Graph:
+    """Valid airports and the route edges with stops, not yet restricted to valid ends: the
+    triplet joins with the airports keep exactly the valid edges, so no membership test runs."""
+    return gr.Graph(gr.valid_airports(tables.airports(spark, folder)),
+                    gr.route_edges(tables.routes(spark, folder), extra=edge_extra))
+
+
 def route_triplets(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid edge with the names and countries of both its airports."""
-    return gr.triplets(load_graph(spark, folder))
+    return gr.triplets(load_triplet_graph(spark, folder))
 
 
 def valid_route_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +87,7 @@ def edges_to_country(spark: SparkSession, folder: str, src: int = params.EDGE_SO
 
 def triplets_from_country(spark: SparkSession, folder: str, country: str = params.SENTENCE_COUNTRY) -> DataFrame:
     """Valid edges leaving a country, with both endpoints' names and countries."""
-    return gr.triplets_from_country(load_graph(spark, folder), country)
+    return gr.triplets_from_country(load_triplet_graph(spark, folder), country)
 
 
 def outgoing_edge_lists(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +102,7 @@ def incoming_neighbor_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_pair_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Routes, distinct airport pairs and distinct airlines per ordered pair of countries."""
-    g = load_graph(spark, folder, edge_extra=("airline_id",))
+    g = load_triplet_graph(spark, folder, edge_extra=("airline_id",))
     t = gr.triplets(g, attrs=["country"])
     return t.groupBy("src_country", "dst_country").agg(
         F.count(F.lit(1)).alias("n_routes"),
