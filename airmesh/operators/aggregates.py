@@ -75,7 +75,7 @@ def collect_neighbors(g: Graph, attrs: Sequence[str] = ("name", "country")) -> D
 
 def timezone_sum_by_name(airports: DataFrame) -> DataFrame:
     """Sum of absolute timezone offsets per airport name (null is one group), labelled ``max_dist``
-    as the original report does; null when a name has no offset."""
+    as the timezone report names it; null when a name has no offset."""
     return airports.groupBy(F.col("name").alias("airport_name")).agg(F.sum(F.abs("timezone")).alias("max_dist"))
 
 

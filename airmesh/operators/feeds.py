@@ -136,7 +136,7 @@ def lenient_numbers(classified: DataFrame) -> DataFrame:
 
 def raw_dialect_lines(lines: DataFrame, layout: str = "airports") -> DataFrame:
     """Lines of one layout's files split at every comma with no quote handling and no trimming,
-    as the original reader does; blank lines and a header first line are left out."""
+    as a reader with quoting off does; blank lines and a header first line are left out."""
     df = lines.filter(layout_of(F.col("file_name")) == F.lit(layout))
     body = F.regexp_replace(F.col("line"), "\r$", "")
     pieces = F.split(body, ",", -1)

@@ -63,7 +63,7 @@ def lenient_numeric_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def raw_dialect_airport_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Airport lines read in the original dialect: quoting off, no trimming."""
+    """Airport lines read in the quoting-off dialect: no quote handling, no trimming."""
     return feeds.raw_dialect_lines(tables.feed_lines(spark, folder))
 
 

@@ -1,5 +1,5 @@
 """Default arguments of the registered jobs: the countries, airports and airline that the
-original route analyses ask about, and the limits of the bounded searches."""
+route analyses ask about, and the limits of the bounded searches."""
 
 # Countries of the two-country search: origin, destination.
 ORIGIN_COUNTRY = "Ukraine"
@@ -24,7 +24,7 @@ AIRLINE_NAME = "Airways International"
 LONGEST_ROUTE_MAX_LEGS = 4
 REACH_MAX_LEGS = 2
 
-# PageRank: reset probability and the tolerance the original passes.
+# PageRank: reset probability and tolerance.
 PAGERANK_RESET = 0.15
 PAGERANK_TOL = 1e-5
 

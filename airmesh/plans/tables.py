@@ -1,4 +1,4 @@
-"""Jobs over single tables, and the served-airport graph that the original distance report sizes."""
+"""Jobs over single tables, and the served-airport graph with its size."""
 
 from __future__ import annotations
 
@@ -102,7 +102,7 @@ def served_airports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def served_graph(spark: SparkSession, folder: str) -> gr.Graph:
-    """The graph the original distance report builds: served airports with names, every route
+    """The served-airport graph: served airports with names, every route
     with both ends as a unit edge, and a placeholder for each end outside the airports."""
     routes = tables.routes(spark, folder)
     endpoints = clean.route_endpoints(routes)

@@ -60,7 +60,7 @@ def read_airlines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The original dialect: header, inferred types and quoting off, so quote marks stay in
+    """The quoting-off dialect: header, inferred types and no quote handling, so quote marks stay in
     values and a comma inside a quoted name shifts every later column."""
     return (spark.read
             .option("header", True)
