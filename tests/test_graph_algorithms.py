@@ -317,3 +317,11 @@ def test_hand_graph(spark, hand_folder):
     assert (long.path, long.legs, long.distance_m) == ([1, 3, 5, 4], 3, 667170)
     same = routing.shortest_route(spark, hand_folder, "Alder", "Alder").first()
     assert (same.path, same.legs, same.distance_m) == ([1], 0, 0)
+
+
+def test_two_leg_reach_plans_agree(spark):
+    from airmesh.operators import reach
+    g = load_graph(spark, data_folder("odd"))
+    broadcast = reach.two_leg_reach_counts(g).collect()
+    shuffled = reach.two_leg_reach_counts(g, broadcast_bytes=0).collect()
+    assert broadcast and not diff(broadcast, shuffled)
