@@ -6,12 +6,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airmesh.llm.class_ngrams import score_texts
 from airmesh.llm.mixing import mix_sources
 from airmesh.llm.packing import pack_documents
+from airmesh.llm.passage_classifier import fit_scorer, score_documents
 from airmesh.llm.quality_rules import MEASURES, apply_rules
 from airmesh.llm.simhash import simhash_groups
 from airmesh.llm.token_files import read_token_files, write_token_files
 from airmesh.llm.token_ids import default_tokenizer
+from airmesh.llm.topk import top_inner_products
 from airmesh.session import work_dir
 
 END_ID = 2
@@ -62,3 +65,26 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups documents whose fingerprints over three-word shingles differ in at most two bits."""
     return simhash_groups(_table(spark, folder, "documents"), SIMHASH_WORDS, SIMHASH_BITS)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document for quality with a classifier fitted to the labelled documents; a
+    quarter of all documents, by hashed id, is held out from fitting."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    labels = _table(spark, folder, "labels").filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return score_documents(documents, fit_scorer(documents, labels)).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products for every hundredth vector, by id, against all vectors."""
+    return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every document with a class-based language model that learns from nine tenths of
+    them, by hashed id."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scores = score_texts(_table(spark, folder, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -91,7 +91,7 @@ RULES = (
     Rule("repetitive", lambda m: 100 * m.n_repeat_words > 50 * m.n_words),
     Rule("symbols", lambda m: 10 * m.n_symbols > m.n_words),
     Rule("odd_word_length", lambda m: not 2 * m.n_words <= m.word_chars <= 15 * m.n_words),
-    Rule("repeated_lines", lambda m: 10 * m.n_dup_lines > 3 * (m.text.count("\n") + 1)),
+    Rule("repeated_lines", lambda m: 2 * m.n_dup_lines > (m.text.count("\n") + 1)),
     Rule("capitals", lambda m: 2 * m.n_capital_letters > m.n_letters),
     Rule("few_letters", lambda m: 2 * m.n_letters < m.word_chars),
 )
