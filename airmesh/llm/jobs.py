@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmesh.llm.class_ngrams import score_texts
+from airmesh.llm.line_templates import drop_recurring_lines
 from airmesh.llm.mixing import mix_sources
 from airmesh.llm.packing import pack_documents
 from airmesh.llm.passage_classifier import fit_scorer, score_documents
@@ -88,3 +89,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
     scores = score_texts(_table(spark, folder, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the lines that an earlier document already has."""
+    return drop_recurring_lines(_table(spark, folder, "documents")).select("doc_id", "text", "dropped_lines")
