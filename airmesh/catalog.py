@@ -56,7 +56,7 @@ JOBS = {
     "airline_id_degree_extremes": airlines.airline_id_degree_extremes,
     "airline_network_profile": airlines.airline_network_profile,
     # the two-country search
-    "direct_flights": corridor.direct_flights,
+    "direct_connections": corridor.direct_connections,
     "corridor_departures": corridor.corridor_departures,
     "corridor_arrivals": corridor.corridor_arrivals,
     "country_itineraries": corridor.country_itineraries,

@@ -3,8 +3,7 @@
 * distinct endpoints: HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size sketch per
   task and merges sketches, so no id is shuffled;
 * degree quantiles: ``percentile_approx`` keeps a bounded quantile summary per task;
-* heavy-hitter pairs: a bounded random sample proposes candidate pairs, and one more scan counts
-  exactly the few candidates, broadcast as a table whose size the threshold bounds.
+* heavy-hitter pairs: partial counts per task, merged per pair.
 """
 
 from __future__ import annotations
@@ -14,10 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SAMPLE_ROWS = 200_000
-SAMPLE_SEED = 17
-
-
 def distinct_estimate(values: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
     """One row ``n_estimate``: the approximate number of distinct non-null values of ``col``."""
     return values.agg(F.approx_count_distinct(col, rsd).cast("double").alias("n_estimate"))
@@ -33,25 +28,10 @@ def quantiles(values: DataFrame, col: str, qs: Sequence[float], accuracy: int =
             .select(F.col("p.quantile").alias("quantile"), F.col("p.value").alias(col)))
 
 
-def heavy_pairs(edges: DataFrame, report_share: float = 0.0015, candidate_share: float = 0.001,
-                sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Directed ``(src, dst)`` pairs holding at least ``report_share`` of all edges, with their
-    counts as ``trips_est``.
-
-    A sample of about ``sample_rows`` edges proposes every pair whose sampled share reaches
-    ``candidate_share``; at most ``1 / candidate_share`` pairs can, so the candidate table is
-    small by construction and is broadcast to the exact count. Small inputs are not sampled.
-    """
-    pairs = edges.select("src", "dst")
-    n = pairs.count()
-    if n == 0:
-        return pairs.limit(0).select("src", "dst", F.lit(0).cast("bigint").alias("trips_est"))
-    fraction = min(1.0, sample_rows / n)
-    sample = pairs if fraction >= 1.0 else pairs.sample(fraction=fraction, seed=SAMPLE_SEED)
-    n_sample = sample.count()
-    floor = max(1.0, candidate_share * n_sample)
-    candidates = (sample.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
-                  .filter(F.col("k") >= floor).select("src", "dst"))
-    counted = (pairs.join(F.broadcast(candidates), ["src", "dst"], "left_semi")
-               .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("trips_est")))
-    return counted.filter(F.col("trips_est") >= F.lit(report_share * n))
+def heavy_pairs(edges: DataFrame, share: float = 0.002) -> DataFrame:
+    """Directed ``(src, dst)`` pairs holding at least ``share`` of all edges, with their counts as
+    ``trips_est``. Tasks count their own pairs first, so only one row per pair and task is
+    shuffled, and the counts are exact."""
+    n = edges.count()
+    return (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("trips_est"))
+            .filter(F.col("trips_est") >= F.lit(share * n)))

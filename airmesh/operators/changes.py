@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 KEY = ["airline_id", "src_airport_id", "dst_airport_id"]
 ATTRS = ["codeshare", "stops", "equipment"]
+UNKNOWN_CODE = "\\N"
 
 
 def unique_changes(changes: DataFrame) -> DataFrame:
@@ -36,9 +37,10 @@ def deciding_changes(changes: DataFrame, as_of: Column | None = None) -> DataFra
     """Per key named by an applicable change: ``present`` (false after a drop),
     ``last_change_id``, ``changed_at`` and the deciding change's attributes (null when absent).
 
-    With ``as_of``, only changes that took effect at or before it count.
+    With ``as_of``, only changes that took effect at or before it count. Copies of a change are
+    equal, so the latest change is the same with and without them.
     """
-    rows = unique_changes(changes).filter(has_key(changes))
+    rows = changes.filter(has_key(changes))
     if as_of is not None:
         rows = rows.filter(F.col("changed_at") <= as_of)
     best = F.max(F.struct("changed_at", "change_id", "op", *ATTRS)).alias("d")
@@ -53,12 +55,13 @@ def deciding_changes(changes: DataFrame, as_of: Column | None = None) -> DataFra
 def current_routes(routes: DataFrame, decisions: DataFrame) -> DataFrame:
     """The routes table after the decisions: unchanged keys keep all their rows; a dropped key
     loses all its rows; an added or updated key has one row with the deciding attributes and
-    the airline and airport codes of its existing rows, if any."""
+    the airline and airport codes of its existing rows, or ``\\N``, the table's mark for an unknown
+    code."""
     decided_keys = decisions.select(*KEY)
     kept = routes.join(decided_keys, KEY, "left_anti")
-    codes = routes.groupBy(*KEY).agg(F.min("airline").alias("airline"), F.min("src_airport").alias("src_airport"),
+    codes = routes.join(decided_keys, KEY, "left_semi").groupBy(*KEY).agg(F.min("airline").alias("airline"), F.min("src_airport").alias("src_airport"),
                                      F.min("dst_airport").alias("dst_airport"))
-    live = decisions.filter("present").join(codes, KEY, "left")
+    live = decisions.filter("present").join(codes, KEY, "left").fillna(UNKNOWN_CODE, ["airline", "src_airport", "dst_airport"])
     rebuilt = live.select("airline", "airline_id", "src_airport", "src_airport_id", "dst_airport",
                           "dst_airport_id", *ATTRS)
     return kept.select(*rebuilt.columns).unionByName(rebuilt)

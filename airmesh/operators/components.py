@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from airmesh.session import checkpoint_dir, materialize
 
-DEFAULT_MAX_ROUNDS = 64
-
 
 def undirected_pairs(edges: DataFrame) -> DataFrame:
     """Each undirected edge once as ``(hi, lo)`` with ``hi > lo``; self-loops left out."""
@@ -49,14 +47,12 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return around.unionByName(centre).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
-    """``id, component`` for every vertex; edges must join vertices of ``vertices``.
-
-    Raises ``RuntimeError`` rather than returning partial labels if ``max_rounds`` is reached.
-    """
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, component`` for every vertex; edges must join vertices of ``vertices``. Labels only
+    ever shrink, so the loop ends by itself."""
     checkpoint_dir(vertices.sparkSession)
     pairs = materialize(undirected_pairs(edges), "components")
-    for _ in range(max_rounds):
+    while True:
         step = materialize(_small_star(_large_star(pairs)), "components")
         added = step.join(pairs, ["hi", "lo"], "left_anti").count()
         removed = pairs.join(step, ["hi", "lo"], "left_anti").count()
@@ -65,7 +61,6 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
             labels = pairs.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("component"))
             out = vertices.select("id").distinct().join(labels, "id", "left")
             return out.select("id", F.coalesce(F.col("component"), F.col("id")).alias("component"))
-    raise RuntimeError(f"connected components did not settle within {max_rounds} rounds")
 
 
 def component_sizes(components: DataFrame, edges: DataFrame) -> DataFrame:

@@ -17,12 +17,11 @@ halves per middle airport and side settle every conflict without enumerating all
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmesh.session import checkpoint_dir, materialize
-
-DEFAULT_MAX_ROUNDS = 1000
+from airmesh.session import materialize
 
 
 def weighted_pairs(edges: DataFrame) -> DataFrame:
@@ -31,23 +30,20 @@ def weighted_pairs(edges: DataFrame) -> DataFrame:
             .groupBy("src", "dst").agg(F.min("distance_m").alias("w")))
 
 
-def single_source(pairs: DataFrame, source: DataFrame, target: DataFrame | None = None,
-                  max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def single_source(pairs: DataFrame, source: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """``id, distance_m, legs, path`` of the best route from the one vertex in ``source(id)`` to
     every vertex it reaches (the source itself with 0 legs).
 
     With ``target(id)``, frontier entries already longer than the best known route to the target
     are dropped, since no extension can become shorter.
     """
-    spark = pairs.sparkSession
-    checkpoint_dir(spark)
-    adj = materialize(pairs.select("src", "dst", "w"), "routes")
+    adj = materialize(pairs.select("src", "dst", "w"), "routes").repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     best = source.select(
         "id", F.lit(0).cast("bigint").alias("distance_m"), F.lit(0).alias("legs"),
         F.array(F.col("id").cast("bigint")).alias("path"))
     best = materialize(best, "routes")
     frontier = best
-    for _ in range(max_rounds):
+    while True:
         if target is not None:
             frontier = _within_bound(frontier, best, target)
         ext = (frontier.withColumnRenamed("id", "src").join(adj, "src")
@@ -67,8 +63,8 @@ def single_source(pairs: DataFrame, source: DataFrame, target: DataFrame | None
         frontier = step.filter("improved").drop("improved")
         best = step.drop("improved")
         if frontier.isEmpty():
+            adj.unpersist()
             return best.select("id", "distance_m", F.col("legs").cast("int").alias("legs"), "path")
-    raise RuntimeError(f"shortest routes did not settle within {max_rounds} rounds")
 
 
 def _within_bound(frontier: DataFrame, best: DataFrame, target: DataFrame) -> DataFrame:
@@ -118,7 +114,7 @@ def longest_route(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame,
     ends = (source_id.select(F.col("id").alias("s")).crossJoin(target_id.select(F.col("id").alias("t")))
             .filter(F.col("s") != F.col("t")))
     e = F.broadcast(ends)
-    p = pairs.select("src", "dst", "w")
+    p = materialize(pairs.select("src", "dst", "w"), "routes")
     out_s = p.join(e, F.col("src") == F.col("s")).select(F.col("dst").alias("a"), F.col("w").alias("wa"), "s", "t")
     in_t = p.join(e, F.col("dst") == F.col("t")).select(F.col("src").alias("b"), F.col("w").alias("wb"), "s", "t")
     cands = [out_s.filter(F.col("a") == F.col("t"))
@@ -165,7 +161,7 @@ def _longest_by_enumeration(pairs: DataFrame, source_id: DataFrame, target_id: D
     of the bound, so keep the bound small."""
     spark = pairs.sparkSession
     checkpoint_dir(spark)
-    p = pairs.select("src", "dst", "w")
+    p = materialize(pairs.select("src", "dst", "w"), "routes")
     t = target_id.select(F.col("id").alias("t"))
     hops = t.select(F.col("t").alias("id"), F.lit(0).alias("h"))
     frontier = hops.select("id")

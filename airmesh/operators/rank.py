@@ -5,20 +5,21 @@ parallel edges and self-loops in the sum and in the out-degree; sinks pass nothi
 start at ``reset``. When the round's largest change is within the tolerance the loop stops, and
 the ranks are scaled to add up to the number of vertices.
 
-Parallel edges are merged into weights once and written as a table, so a round joins the
-vertex-sized rank table to them and shuffles only the partial sums per destination. Several
-rounds are computed per pass and written as one table, which cuts the lineage; only the largest
-change of each round reaches the driver.
+Parallel edges are merged into weights once and kept partitioned by source. Every vertex also has
+an edge to itself that carries its ranks so far, so a round is one join and one grouping: the
+grouping leaves the ranks partitioned for the next join, and only partial sums are shuffled.
+Several rounds are computed per pass and written as one table, which cuts the lineage; only the
+largest change of each round reaches the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmesh.session import checkpoint_dir, materialize
+from airmesh.session import materialize
 
-DEFAULT_MAX_ITER = 500
 # Rounds computed per pass before a table is written: the plan grows with this, and a lost
 # executor recomputes at most one pass.
 ROUNDS_PER_PASS = 4
@@ -31,12 +32,12 @@ def edge_weights(edges: DataFrame) -> DataFrame:
     return mult.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("w"))
 
 
-def _advance(weights: DataFrame, ranks: DataFrame, src_col: str, reset: float) -> DataFrame:
-    """One round from the ranks in ``src_col`` of ``ranks(id, ...)``: a ``rank`` column per id."""
-    sums = (weights.join(ranks.select(F.col("id").alias("src"), F.col(src_col).alias("_r")), "src")
-            .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("w") * F.col("_r")).alias("_s")))
-    new = F.lit(float(reset)) + F.lit(1.0 - reset) * F.coalesce(F.col("_s"), F.lit(0.0))
-    return ranks.select("id", src_col).join(sums, "id", "left").select("id", new.alias("rank"))
+def _advance(links: DataFrame, ranks: DataFrame, reset: float) -> DataFrame:
+    """``id, ranks`` with the ranks of one more round at the end of every vertex's array."""
+    sent = links.join(ranks.withColumnRenamed("id", "src"), "src")
+    sums = sent.groupBy(F.col("dst").alias("id")).agg(
+        F.sum(F.col("w") * F.element_at("ranks", -1)).alias("s"), F.max(F.when(F.col("own"), F.col("ranks"))).alias("old"))
+    return sums.select("id", F.concat("old", F.array(F.lit(float(reset)) + F.lit(1.0 - reset) * F.col("s"))).alias("ranks"))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-5,
@@ -44,44 +45,32 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     """``id, rank`` for every vertex.
 
     Stops after the first round whose largest change is at most ``tol`` (relative to the old
-    rank when ``relative``), or after ``max_iter`` rounds when that is given. Without
-    ``max_iter``, failing to settle within a generous bound raises instead of returning
-    unsettled ranks.
+    rank when ``relative``), or after ``max_iter`` rounds when that is given. Every round shrinks
+    the changes by the factor ``1 - reset`` at least, so the loop always ends.
 
     Rounds run ``ROUNDS_PER_PASS`` at a time: one pass computes the next few rank vectors side
     by side, writes them as one table and reads back the largest change of each round, then
     continues from the first round that settled, so the result is that of one round at a time.
     """
-    spark = vertices.sparkSession
-    checkpoint_dir(spark)
-    weights = materialize(edge_weights(edges), "pagerank")
     ids = vertices.select("id").distinct()
-    ranks = materialize(ids.select("id", F.lit(float(reset)).alias("r0")), "pagerank")
-    limit = max_iter if max_iter is not None else DEFAULT_MAX_ITER
-    done = 0
-    while done < limit:
-        width = min(ROUNDS_PER_PASS, limit - done)
-        table = ranks.select("id", "r0")
-        for k in range(1, width + 1):
-            nxt = _advance(weights, table, f"r{k - 1}", reset).withColumnRenamed("rank", f"r{k}")
-            table = table.join(nxt, "id")
-        table = materialize(table, "pagerank")
-        changes = []
-        for k in range(1, width + 1):
-            change = F.abs(F.col(f"r{k}") - F.col(f"r{k - 1}"))
-            if relative:
-                change = change / F.col(f"r{k - 1}")
-            changes.append(F.max(change).alias(f"c{k}"))
-        largest = table.agg(*changes).first()
-        settled_at = next((k for k in range(1, width + 1) if largest[k - 1] is None or largest[k - 1] <= tol), None)
-        if settled_at is not None:
-            ranks = table.select("id", F.col(f"r{settled_at}").alias("r0"))
-            return _normalised(ranks)
-        ranks = table.select("id", F.col(f"r{width}").alias("r0"))
-        done += width
-    if max_iter is None:
-        raise RuntimeError(f"PageRank did not settle within {limit} rounds")
-    return _normalised(ranks)
+    weights = edge_weights(edges).withColumn("own", F.lit(False))
+    carry = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
+    links = materialize(weights.unionByName(carry), "pagerank").repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = ids.select("id", F.array(F.lit(float(reset))).alias("ranks"))
+    done, settled = 0, False
+    while not settled and (max_iter is None or done < max_iter):
+        width = ROUNDS_PER_PASS if max_iter is None else min(ROUNDS_PER_PASS, max_iter - done)
+        for _ in range(width):
+            ranks = _advance(links, ranks, reset)
+        ranks = materialize(ranks, "pagerank")
+        rank = [F.element_at("ranks", k + 1) for k in range(width + 1)]
+        changes = [F.abs(new - old) / (old if relative else F.lit(1.0)) for old, new in zip(rank, rank[1:])]
+        largest = ranks.agg(*(F.max(change) for change in changes)).first()
+        last = next((k for k, change in enumerate(largest, 1) if change is None or change <= tol), None)
+        settled, done = last is not None, done + width
+        ranks = ranks.select("id", F.array(rank[last or width]).alias("ranks"))
+    links.unpersist()
+    return _normalised(ranks.select("id", F.element_at("ranks", 1).alias("r0")))
 
 
 def _normalised(ranks: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,19 +59,43 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def _batches(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Every batch written so far; empty when no batch has produced output yet."""
-    try:
-        return spark.read.parquet(out_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], schema + ", batch_id int")
+    """Every batch written so far; empty when no batch has been written."""
+    if _exists(spark, out_dir):
+        return spark.read.schema(schema + ", batch_id int").parquet(out_dir)
+    return spark.createDataFrame([], schema + ", batch_id int")
+
+
+def _version(out_dir: str, batch_id: int) -> str:
+    return os.path.join(out_dir, f"version-{batch_id % 2}")
+
+
+def _upsert_batches(df: DataFrame, out_dir: str, checkpoint: str, key: list[str]) -> StreamingQuery:
+    """Keeps a results table with one row per key. Each micro-batch writes the table anew from
+    the version before it, and two versions take turns: a batch replayed after a failure finds
+    the version it started from untouched."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table = batch
+        if batch_id:
+            before = batch.sparkSession.read.schema(batch.schema).parquet(_version(out_dir, batch_id - 1))
+            table = before.join(batch.select(*key), key, "left_anti").unionByName(batch)
+        table.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_version(out_dir, batch_id))
+
+    return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+            .foreachBatch(write).trigger(availableNow=True).start())
 
 
-def latest_per_key(updates: DataFrame, key: list[str]) -> DataFrame:
-    """The newest row per key from update-mode batches: the one of the highest batch id."""
-    value_cols = [c for c in updates.columns if c not in key and c != "batch_id"]
-    best = F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("v")
-    return updates.groupBy(*key).agg(best).select(*key, *[F.col(f"v.{c}").alias(c) for c in value_cols])
+def results_table(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
+    """The newest version of a results table; empty when no batch has been written."""
+    versions = [v for v in (_version(out_dir, 0), _version(out_dir, 1)) if _exists(spark, v)]
+    tables = [spark.read.schema(schema + ", batch_id int").parquet(v) for v in versions]
+    newest = max(tables, key=lambda t: t.agg(F.max("batch_id")).first()[0] or 0, default=spark.createDataFrame([], schema + ", batch_id int"))
+    return newest.drop("batch_id")
 
 
 # --- route_change_dedup_stream ---------------------------------------------------------------
@@ -104,15 +127,14 @@ def utc_day(ts: F.Column) -> F.Column:
 def daily_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streams changes per UTC day of effect and operation, late ones included, into a table
-    of per-batch updates; returns the newest value per (day, op)."""
+    with one row per (day, op)."""
     use_rocksdb_state(spark)
     late = (F.unix_micros("received_at") - F.unix_micros("changed_at")) > F.lit(DAY_MICROS)
     counts = (change_stream(spark, source, max_files_per_trigger).dropDuplicates(["change_id"])
               .groupBy(utc_day(F.col("changed_at")).alias("day"), "op")
               .agg(F.count(F.lit(1)).alias("n_changes"), F.count(F.when(late, 1)).alias("n_late")))
-    run_to_end(_write_batches(counts, out_dir, checkpoint, "update"))
-    return latest_per_key(_batches(spark, out_dir, DAILY_SCHEMA), ["day", "op"]).select(
-        "day", "op", "n_changes", "n_late")
+    run_to_end(_upsert_batches(counts, out_dir, checkpoint, ["day", "op"]))
+    return results_table(spark, out_dir, DAILY_SCHEMA)
 
 
 # --- airline_change_totals_stream ------------------------------------------------------------
@@ -122,8 +144,8 @@ TOTALS_SCHEMA = "airline_id bigint, n_add bigint, n_update bigint, n_drop bigint
 
 def airline_totals(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streams added, updated and dropped routes per airline into a table of per-batch updates;
-    returns the newest totals per airline."""
+    """Streams added, updated and dropped routes per airline into a table with one row per
+    airline."""
     use_rocksdb_state(spark)
     totals = (change_stream(spark, source, max_files_per_trigger).dropDuplicates(["change_id"])
               .filter(F.col("airline_id").isNotNull())
@@ -132,9 +154,8 @@ def airline_totals(spark: SparkSession, source: str, out_dir: str, checkpoint: s
                    F.count(F.when(F.col("op") == "update", 1)).alias("n_update"),
                    F.count(F.when(F.col("op") == "drop", 1)).alias("n_drop"),
                    F.max("changed_at").alias("last_changed_at")))
-    run_to_end(_write_batches(totals, out_dir, checkpoint, "update"))
-    return latest_per_key(_batches(spark, out_dir, TOTALS_SCHEMA), ["airline_id"]).select(
-        "airline_id", "n_add", "n_update", "n_drop", "last_changed_at")
+    run_to_end(_upsert_batches(totals, out_dir, checkpoint, ["airline_id"]))
+    return results_table(spark, out_dir, TOTALS_SCHEMA)
 
 
 # --- hourly_change_counts_watermarked --------------------------------------------------------

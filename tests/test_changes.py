@@ -54,6 +54,7 @@ def test_apply_route_changes(spark, folder, scratch_dir):
     again = change_jobs.apply_route_changes(spark, path, out_dir=out).collect()
     assert not diff(got, again)
     current = spark.read.parquet(os.path.join(out, "current_routes"))
+    assert not current.filter("airline is null or src_airport is null or dst_airport is null").count()
     decided = {(r[0], r[1], r[2]): r[3] for r in expected_decisions(rows)}
     routes = spark.read.parquet(os.path.join(path, "routes.parquet")).collect()
     untouched = sum(1 for r in routes if (r.airline_id, r.src_airport_id, r.dst_airport_id) not in decided)
@@ -132,6 +133,9 @@ def test_streams_survive_restart(spark, tmp_path):
         assert not diff(got.collect(), rerun.collect())
         if expect is not None:
             assert not diff(got.collect(), expect(rows)), name
+            newest = max((spark.read.parquet(str(v)) for v in (work / name / "out").iterdir() if v.name.startswith("version-")),
+                         key=lambda t: t.first().batch_id)
+            assert newest.count() == len(expect(rows))
         else:
             ids = [r.change_id for r in got.collect()]
             assert len(ids) == len(set(ids)) == len({r["change_id"] for r in rows})

@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from airmesh.compare import diff
 from airmesh.operators import components as cc
+from airmesh.operators import graph as gr
 from airmesh.operators import paths
-from airmesh.operators import rank
+from airmesh.operators import rank, reach
+from airmesh.operators.approx import heavy_pairs
 from airmesh.plans import approx as approx_jobs
 from airmesh.plans import connectivity, ranking, routing
+from airmesh.plans import corridor as corridor_jobs
+from airmesh.plans import network as network_jobs
+from airmesh.plans import tables as table_jobs
 from airmesh.plans.distance import load_weighted
 from airmesh.plans.network import load_graph
 from airmesh.sources.tables import AIRPORT_SCHEMA, ROUTE_SCHEMA
@@ -319,9 +324,50 @@ def test_hand_graph(spark, hand_folder):
     assert (same.path, same.legs, same.distance_m) == ([1], 0, 0)
 
 
-def test_two_leg_reach_plans_agree(spark):
-    from airmesh.operators import reach
-    g = load_graph(spark, data_folder("odd"))
-    broadcast = reach.two_leg_reach_counts(g).collect()
-    shuffled = reach.two_leg_reach_counts(g, broadcast_bytes=0).collect()
-    assert broadcast and not diff(broadcast, shuffled)
+def test_two_leg_reach_counts_with_scattered_ids(spark):
+    """Ids beyond 32 bits, hubs, loops and parallel edges against plain sets."""
+    rng = random.Random(3)
+    ids = rng.sample(range(1 << 50), 300)
+    edges = [(rng.choice(ids[:20] if rng.random() < 0.4 else ids), rng.choice(ids)) for _ in range(1500)]
+    g = gr.Graph(spark.createDataFrame([(i, "n", "c") for i in ids], "id bigint, name string, country string"),
+                 spark.createDataFrame(edges, "src bigint, dst bigint"))
+    near = {i: {b for a, b in edges if a == i} - {i} for i in ids}
+    want = [(i, len(near[i]), len(near[i].union(*(near[j] for j in near[i])) - {i})) for i in ids]
+    for places in (reach.PLACES_PER_BITMAP, 64):
+        reach.PLACES_PER_BITMAP, keep = places, reach.PLACES_PER_BITMAP
+        try:
+            assert not diff(reach.two_leg_reach_counts(g).collect(), want)
+        finally:
+            reach.PLACES_PER_BITMAP = keep
+
+
+def test_heavy_pairs_among_many_edges(spark):
+    edges = spark.range(300_000).select((F.col("id") % 1000).alias("src"), F.lit(1).cast("bigint").alias("dst")).unionByName(
+        spark.range(900).select(F.lit(7).cast("bigint").alias("src"), F.lit(8).cast("bigint").alias("dst")))
+    assert [tuple(r) for r in heavy_pairs(edges).collect()] == [(7, 8, 900)]
+
+
+def test_lookups_and_reports_on_separate_networks(spark, tmp_path):
+    """Two separate networks and an isolated airport; names and countries are made up for the test."""
+    airports = [(691, "Alder", "Ukraine"), (2939, "Birch", "Hubland"), (3, "Cedar", "Italy"), (4, "Dogwood", "Italy"),
+                (5, "Elm", "Farland"), (6, "Fir", "Farland"), (7, "Gum", "Farland")]
+    routes = [(691, 2939), (2939, 3), (2939, 3), (691, 4), (5, 6)]
+    spark.createDataFrame([(i, n, None, c, None, None, 0.0, 0.0, None, None, None, None, None, None) for i, n, c in airports],
+                          AIRPORT_SCHEMA).write.parquet(str(tmp_path / "airports.parquet"))
+    spark.createDataFrame([("XX", 1, "AAA", a, "BBB", b, None, 0, None) for a, b in routes],
+                          ROUTE_SCHEMA).write.parquet(str(tmp_path / "routes.parquet"))
+    folder = str(tmp_path)
+
+    def ids(df, *columns):
+        return sorted(tuple(r[c] for c in columns) for r in df.collect())
+
+    assert ids(table_jobs.airport_by_id(spark, folder), "id") == [(691,)]
+    assert ids(network_jobs.edges_to_country(spark, folder), "src", "dst") == [(2939, 3), (2939, 3)]
+    assert ids(network_jobs.vertices_by_id_or_country(spark, folder), "id") == [(3,), (4,), (2939,)]
+    assert ids(connectivity.outside_main_network(spark, folder), "id") == [(5,), (6,), (7,)]
+    assert ids(corridor_jobs.direct_connections(spark, folder), "src", "dst") == [(691, 4)]
+    out = str(tmp_path / "search")
+    labels = {r.id: r.path for r in corridor_jobs.two_country_search(spark, folder, out_dir=out).collect()}
+    assert labels[3] == "from Ukraine (Alder) via Italy" and labels[5] == ""
+    report = {name: ids(spark.read.parquet(f"{out}/{name}"), "src", "dst") for name in ("direct", "departures", "onward")}
+    assert report == {"direct": [(691, 4)], "departures": [(691, 2939)], "onward": [(2939, 3), (2939, 3)]}
