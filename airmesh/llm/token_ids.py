@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 250_000
 _JOINED_WORDS = 2000
 
 
