@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airmesh.llm.token_files import text_slices
+from airmesh.llm.token_files import send_few_texts, text_slices
 from airmesh.session import materialize
 
 CLUSTERED_SHARE, CARRIED_SHARE = 5e-5, 2e-6
@@ -193,6 +193,7 @@ def score_texts(documents: DataFrame, is_training: Column, classes: int = CLASSE
     Null texts are empty and consist of the end token; repeated rows count as often as they occur
     and all stay, as do null ids; other columns are ignored; an empty table gives no rows.
     """
+    send_few_texts(documents.sparkSession)
     training = documents.filter(is_training)
     words = materialize(count_words(training), "words")
     lexicon = build_lexicon(words)

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airmesh.llm.token_files import send_few_texts
+
 WORD = r"[^\x20\x09-\x0D]+"
 _BUCKETS = 256
 _CHUNK = 1 << 16
@@ -181,6 +183,7 @@ def taken_texts(mixed: DataFrame) -> DataFrame:
             out = out.set_column(columns.index("text"), "text", pa.array(texts, pa.string()))
             yield out
 
+    send_few_texts(mixed.sparkSession)
     taken = mixed.filter(F.col("mix_spans").isNotNull())
     schema = documents_schema(mixed, columns)
     out = taken.mapInArrow(cut, schema)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airmesh.llm.packing_plan import GROUPS, SequencePlan
-from airmesh.llm.token_files import text_slices
+from airmesh.llm.token_files import send_few_texts, text_slices
 from airmesh.llm.token_ids import encoder
 from airmesh.session import materialize
 
@@ -60,6 +60,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capac
                 pa.array(np.full(len(piece), part), pa.int32()), pa.array(rank)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32", "part", "rank"])
 
+    send_few_texts(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     pieces = materialize(texts.mapInArrow(
         cut, "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, part int, rank bigint"), "pieces")

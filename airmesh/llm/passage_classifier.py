@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmesh.llm.token_files import text_slices
+from airmesh.llm.token_files import send_few_texts, text_slices
 
 PASSAGE_BYTES = 1024
 TRAINING_ROWS = 2000
@@ -144,5 +144,6 @@ def score_documents(documents: DataFrame, scorer: AttentionScorer) -> DataFrame:
             score = scorer.predict(*passage_features(batch.column("text")))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score, pa.float64())], names=["doc_id", "score"])
 
+    send_few_texts(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
         judge, "doc_id bigint, score double")

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airmesh.llm.token_files import send_few_texts
+
 SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\v\f\r"
 _SAMPLE_CHARS = 100_000
@@ -117,6 +119,7 @@ def apply_rules(documents: DataFrame, rules: tuple[Rule, ...] = RULES, measures:
     existing columns of the added names are replaced; repeated rows get equal verdicts.
     """
     documents = documents.drop("rejected_by", *measures)
+    send_few_texts(documents.sparkSession)
     sample = documents.filter(F.length("text") <= _SAMPLE_CHARS).select("text").take(sample_rows)
     cascade = order_rules(rules, [row["text"] for row in sample])
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from airmesh.llm.token_files import send_few_texts
 from airmesh.operators.components import connected_components
 from airmesh.session import materialize
 
@@ -115,6 +116,7 @@ def simhash_groups(documents: DataFrame, shingle_words: int, radius: int) -> Dat
             own = np.array([simhash(text, shingle_words) for text in batch.column("text").to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own.view(np.int64))], names=["doc_id", "fingerprint"])
 
+    send_few_texts(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
     hashed = materialize(texts.mapInArrow(fingerprint, "doc_id bigint, fingerprint bigint"), "fingerprints")
     distinct = materialize(hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("lowest")), "fingerprints")

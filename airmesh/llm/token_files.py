@@ -22,7 +22,8 @@ from airmesh.llm.range_coder import decode_stripe, encode_stripe
 from airmesh.llm.token_ids import encoder
 
 STRIPE_IDS = 1 << 22
-_BATCH_CHARS = 4_000_000
+_BATCH_CHARS = 2_000_000
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _STRIPE = pa.schema([
     ("part", pa.int32()), ("stripe", pa.int32()), ("n_ids", pa.int64()),
@@ -32,8 +33,15 @@ _STRIPE_DDL = ("part int, stripe int, n_ids bigint, doc_ids array<bigint>, lengt
                "dictionary binary, payloads array<binary>, checksums array<bigint>")
 
 
+def send_few_texts(spark: SparkSession) -> None:
+    """Lets Spark send Python 1000 rows at a time unless the session says otherwise: the default
+    of 10,000 is meant for numbers, and whole texts of that many rows fill a worker's memory."""
+    if spark.conf.get(_BATCH_ROWS) == "10000":
+        spark.conf.set(_BATCH_ROWS, "1000")
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about 4 million characters, so that memory follows neither the
+    """The same rows in slices of about 2 million characters, so that memory follows neither the
     batch size nor the number of long texts in a batch."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
@@ -75,6 +83,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
         if doc_ids:
             yield row()
 
+    send_few_texts(documents.sparkSession)
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
      .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
