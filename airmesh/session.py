@@ -1,6 +1,6 @@
 """Session helpers: building a session and locating the shared folders jobs write to.
 
-Iterative jobs cut their lineage with ``DataFrame.checkpoint()``, and streaming or
+Iterative jobs cut their lineage by writing each round as a table, and streaming or
 table-writing jobs need a folder every executor can reach. Both come from the
 session's ``spark.checkpoint.dir``. Only a local-mode session without that setting
 gets a private temporary folder; on a cluster the setting is required.
