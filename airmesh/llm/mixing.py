@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airmesh.llm.token_files import send_few_texts
+from airmesh.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 _BUCKETS = 256
@@ -97,7 +98,7 @@ def mix_sources(documents: DataFrame, weight_of: Callable[[int], float], share:
         "mix_size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"),
         "mix_source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
         "mix_bucket": F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS))})
-    per_bucket = sized.groupBy("mix_source", "mix_bucket").agg(F.sum("mix_size").alias("n"))
+    per_bucket = materialize(sized.groupBy("mix_source", "mix_bucket").agg(F.sum("mix_size").alias("n")), "source-sizes")
     sizes = {row[0][1:] if row[0] else None: row[1] for row in per_bucket.groupBy("mix_source").agg(F.sum("n")).collect()}
     targets = source_targets(sizes, weight_of, share, max_repeats)
 
