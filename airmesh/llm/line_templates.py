@@ -29,20 +29,33 @@ def _parse(line: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(line, "[0-9]+", "0")), " ")
 
 
-def _lines(documents: DataFrame, depth: int) -> DataFrame:
-    """Non-blank lines with their document, place, leaf, and the hash that equal lines share."""
-    lines = documents.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("document"),
-                             F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return (lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("tokens", _parse(F.col("line")))
-            .select("document", "place", "tokens", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)).alias("leaf"),
-                    F.xxhash64("tokens").alias("same")))
+def _document() -> Column:
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
+
+
+def _lines_at(text: Column, places: Column) -> Column:
+    """The lines of ``text`` at some places, null beyond its end. The text is split once, not once
+    per line, because the lines are bound to a variable first."""
+    bound = F.array(F.struct(F.split(text, "\n").alias("lines"), places.alias("places")))
+    return F.transform(bound, lambda b: F.transform(b["places"], lambda place: F.get(b["lines"], place)))[0]
+
+
+def _parsed(lines: DataFrame, depth: int) -> DataFrame:
+    """Non-blank ``line`` values with their tokens, leaf, and the hash that equal lines share."""
+    return (lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("tokens", _parse(F.col("line"))).drop("line")
+            .withColumns({"leaf": F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth)), "same": F.xxhash64("tokens")}))
 
 
 def _templates(documents: DataFrame, distinct: DataFrame, depth: int, similarity: float) -> DataFrame:
     """``leaf, same`` of the lines that belong to the voted template of their leaf. Only leaves
-    with several distinct lines have anything to vote on."""
+    with several distinct lines have anything to vote on, and each distinct line is read from the
+    first document that has it."""
     crowded = distinct.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("leaf")
-    voters = materialize(_lines(documents, depth).join(crowded, "leaf", "left_semi")
+    places = (distinct.join(crowded, "leaf", "left_semi").groupBy(F.col("first.document").alias("document"))
+              .agg(F.collect_set("first.place").alias("places")))
+    first_lines = (documents.select(_document().alias("document"), "text").join(places, "document")
+                   .select(F.explode(_lines_at(F.col("text"), F.col("places"))).alias("line")))
+    voters = materialize(_parsed(first_lines, depth)
                          .select("leaf", "same", F.transform("tokens", lambda t: F.xxhash64(t)).alias("tokens"))
                          .dropDuplicates(["leaf", "same"]), "voters")
     votes = (voters.select("leaf", F.posexplode("tokens").alias("at", "token"))
@@ -63,21 +76,21 @@ def drop_recurring_lines(documents: DataFrame, depth: int = DEPTH, similarity: f
     Existing columns ``dropped_lines``, ``line_document`` and ``line_places`` are replaced.
     """
     documents = documents.drop("dropped_lines", "line_document", "line_places")
-    lines = materialize(_lines(documents, depth).drop("tokens"), "lines")
-    distinct = lines.groupBy("leaf", "same").agg(F.min("document").alias("first"), F.max("document").alias("last"))
+    every = documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    lines = materialize(_parsed(every, depth).drop("tokens"), "lines")
+    distinct = lines.groupBy("leaf", "same").agg(F.min(F.struct("document", "place")).alias("first"), F.max("document").alias("last"))
     voted = _templates(documents, distinct, depth, similarity).withColumn("voted", F.lit(True))
     template = F.when(F.col("voted"), F.struct(F.lit(True).alias("voted"), F.col("leaf").alias("id"))).otherwise(
         F.struct(F.lit(False).alias("voted"), F.col("same").alias("id")))
     named = materialize(distinct.join(voted, ["leaf", "same"], "left").withColumn("template", template).drop("voted"), "templates")
-    owners = (named.groupBy("template").agg(F.min("first").alias("owner"), F.max("last").alias("last"))
+    owners = (named.groupBy("template").agg(F.min("first.document").alias("owner"), F.max("last").alias("last"))
               .filter(F.col("owner") < F.col("last")).select("template", "owner"))
     recurring = named.join(owners, "template").select("leaf", "same", "owner")
     dropped = (lines.join(recurring, ["leaf", "same"]).filter(F.col("document") != F.col("owner"))
                .groupBy(F.col("document").alias("line_document")).agg(F.collect_set("place").alias("line_places")))
-    line = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(line) - 1), F.col("line_places"))
-    rest = F.array_join(F.transform(kept, lambda place: F.element_at(line, place + 1)), "\n")
-    return (documents.withColumn("line_document", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)))
+    every_place = F.sequence(F.lit(0), F.size(F.split("text", "\n")) - 1)
+    rest = F.array_join(_lines_at(F.col("text"), F.array_except(every_place, F.col("line_places"))), "\n")
+    return (documents.withColumn("line_document", _document())
             .join(dropped, "line_document", "left")
             .withColumn("text", F.when(F.col("line_places").isNull(), F.col("text")).otherwise(rest))
             .withColumn("dropped_lines", F.when(F.col("line_places").isNull(), 0).otherwise(F.size("line_places")))
