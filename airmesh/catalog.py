@@ -55,6 +55,7 @@ JOBS = {
     "airline_route_extremes": airlines.airline_route_extremes,
     "airline_id_degree_extremes": airlines.airline_id_degree_extremes,
     "airline_network_profile": airlines.airline_network_profile,
+    "airline_route_overlap": airlines.airline_route_overlap,
     # the two-country search
     "direct_connections": corridor.direct_connections,
     "corridor_departures": corridor.corridor_departures,
@@ -77,6 +78,7 @@ JOBS = {
     "pagerank_top_bottom": ranking.pagerank_top_bottom,
     # delivered files
     "load_route_network": feeds.load_route_network,
+    "merge_delivered_airports": feeds.merge_delivered_airports,
     "parse_airport_lines": feeds.parse_airport_lines,
     "parse_airline_lines": feeds.parse_airline_lines,
     "parse_route_lines": feeds.parse_route_lines,
@@ -88,6 +90,8 @@ JOBS = {
     # the change feed
     "apply_route_changes": changes.apply_route_changes,
     "route_state_as_of": changes.route_state_as_of,
+    "route_history": changes.route_history,
+    "opened_and_closed_connections": changes.opened_and_closed_connections,
     "route_change_dedup_stream": streams.route_change_dedup_stream,
     "route_change_daily_counts": streams.route_change_daily_counts,
     "airline_change_totals_stream": streams.airline_change_totals_stream,

@@ -8,7 +8,7 @@ applying the feed is a single aggregate per key rather than a replay in arrival
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["airline_id", "src_airport_id", "dst_airport_id"]
@@ -59,9 +59,40 @@ def current_routes(routes: DataFrame, decisions: DataFrame) -> DataFrame:
     code."""
     decided_keys = decisions.select(*KEY)
     kept = routes.join(decided_keys, KEY, "left_anti")
-    codes = routes.join(decided_keys, KEY, "left_semi").groupBy(*KEY).agg(F.min("airline").alias("airline"), F.min("src_airport").alias("src_airport"),
-                                     F.min("dst_airport").alias("dst_airport"))
+    codes = routes.join(decided_keys, KEY, "left_semi").groupBy(*KEY).agg(
+        *[F.min(code).alias(code) for code in ("airline", "src_airport", "dst_airport")])
     live = decisions.filter("present").join(codes, KEY, "left").fillna(UNKNOWN_CODE, ["airline", "src_airport", "dst_airport"])
     rebuilt = live.select("airline", "airline_id", "src_airport", "src_airport_id", "dst_airport",
                           "dst_airport_id", *ATTRS)
     return kept.select(*rebuilt.columns).unionByName(rebuilt)
+
+
+def service_periods(changes: DataFrame) -> DataFrame:
+    """One row per add or update: the key, its attributes, and the period from its moment of effect
+    to that of the key's next change (null if there is none).
+
+    Of several changes of a key at one moment the one with the highest ``change_id`` counts. The
+    feed is shuffled once, by key, for both settling such ties and finding the next change.
+    """
+    by_key = changes.filter(has_key(changes)).repartition(*KEY)
+    counted = by_key.groupBy(*KEY, "changed_at").agg(F.max(F.struct("change_id", "op", *ATTRS)).alias("d"))
+    following = F.lead("changed_at").over(Window.partitionBy(*KEY).orderBy("changed_at"))
+    return (counted.withColumn("valid_to", following).filter(F.col("d.op") != "drop")
+            .select(*KEY, F.col("changed_at").alias("valid_from"), "valid_to", "d.change_id", *[f"d.{a}" for a in ATTRS]))
+
+
+def changed_connections(routes: DataFrame, decisions: DataFrame) -> DataFrame:
+    """``src, dst, change`` of the directed pairs of different airports that gain their first route
+    (``opened``) or lose their last one (``closed``) through ``decisions``.
+
+    Routes without an airline are never decided on and stay. Routes and decisions meet in one
+    aggregate per key and one per pair, so no join has to handle hub airports.
+    """
+    before = routes.select(*KEY, F.lit(True).alias("before"), F.lit(None).cast("boolean").alias("present"))
+    decided = decisions.select(*KEY, F.lit(False).alias("before"), "present")
+    per_key = (before.unionByName(decided).filter(F.col("src_airport_id") != F.col("dst_airport_id"))
+               .groupBy(*KEY).agg(F.bool_or("before").alias("before"), F.bool_or("present").alias("present")))
+    per_pair = per_key.groupBy(F.col("src_airport_id").alias("src"), F.col("dst_airport_id").alias("dst")).agg(
+        F.bool_or("before").alias("before"), F.bool_or(F.coalesce("present", "before")).alias("after"))
+    return per_pair.filter(F.col("before") != F.col("after")).select(
+        "src", "dst", F.when(F.col("after"), "opened").otherwise("closed").alias("change"))

@@ -160,3 +160,24 @@ def split_trim(lines: DataFrame) -> DataFrame:
     up to U+0020."""
     pieces = F.split(F.col("line"), ",", -1)
     return lines.select("file_name", "line_no", F.transform(pieces, csvline.trim_controls).alias("fields"))
+
+
+def merge_delivered(current: DataFrame, delivered: DataFrame, key: str = "id") -> DataFrame:
+    """``current`` (one row per key) with delivered rows merged in, and ``change``: ``new``,
+    ``changed``, ``same`` or ``kept``.
+
+    Of several deliveries of a key the last line of the last file counts, and it replaces the
+    current row whole, nulls included. Nulls equal nulls, and NaN equals NaN. Rows with a null key
+    are not merged.
+    """
+    values = [c for c in current.columns if c != key]
+    last = (delivered.filter(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.max_by(F.struct(*values), F.struct("file_name", "line_no")).alias("delivered")))
+    both = current.select(key, F.struct(*values).alias("current")).join(last, key, "full_outer")
+    equal = F.lit(True)
+    for c in values:
+        equal = equal & F.col(f"current.{c}").eqNullSafe(F.col(f"delivered.{c}"))
+    change = (F.when(F.col("delivered").isNull(), "kept").when(F.col("current").isNull(), "new")
+              .when(equal, "same").otherwise("changed"))
+    merged = F.coalesce("delivered", "current")
+    return both.select(key, *[merged[c].alias(c) for c in values], change.alias("change"))

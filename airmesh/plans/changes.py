@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmesh.operators import changes
+from airmesh.operators import graph as gr
 from airmesh.session import work_dir
 from airmesh.sources import tables
 
@@ -38,3 +39,16 @@ def route_state_as_of(spark: SparkSession, folder: str, as_of: str = AS_OF) -> D
     moment = F.lit(as_of).cast("timestamp")
     decided = changes.deciding_changes(tables.route_changes(spark, folder), as_of=moment)
     return decided.select(*changes.KEY, "present", "last_change_id", "changed_at")
+
+
+def route_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods in which each route was served, with its attributes in each."""
+    return changes.service_periods(tables.route_changes(spark, folder))
+
+
+def opened_and_closed_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of valid airports that the change feed connects for the first time or cuts off, by name."""
+    changed = changes.changed_connections(tables.routes(spark, folder),
+                                          changes.deciding_changes(tables.route_changes(spark, folder)))
+    airports = gr.valid_airports(tables.airports(spark, folder))
+    return gr.triplets(gr.Graph(airports, changed), attrs=["name"]).select("src", "dst", "src_name", "dst_name", "change")

@@ -7,7 +7,8 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from airmesh.operators import feeds
+from airmesh.operators import feeds, quality
+from airmesh.plans.quality import CANONICAL_ORDER
 from airmesh.session import work_dir
 from airmesh.sources import tables
 
@@ -37,6 +38,21 @@ def load_route_network(spark: SparkSession, folder: str, out_dir: str | None = N
         "file_name", "layout", "n_lines", "n_skipped", "n_accepted", "n_rejected")
 
 
+def merge_delivered_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """Merges the delivered airports files into the airport table: new airports are added, those
+    delivered with other values are replaced, all others are kept.
+
+    Every run writes the merged table, sorted by id, to a folder of its own, so running again over
+    the same files leaves what was written as it is; returns the written table.
+    """
+    columns = [f.name for f in tables.AIRPORT_SCHEMA.fields]
+    current = quality.canonical_rows(tables.airports(spark, folder), CANONICAL_ORDER).select(*columns)
+    merged = feeds.merge_delivered(current, parse_airport_lines(spark, folder))
+    target = work_dir(spark, "merged_airports")
+    merged.repartitionByRange("id").sortWithinPartitions("id").write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def parse_airport_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Typed airport rows from the accepted lines of airports files."""
     return feeds.typed_rows(_classified(spark, folder), "airports")

@@ -9,7 +9,8 @@ import re
 import pytest
 from pyspark.sql import types as T
 
-from airmesh.compare import diff
+from airmesh.catalog import JOBS
+from airmesh.compare import diff, normalise
 from airmesh.operators import feeds
 from airmesh.plans import feeds as feed_jobs
 from airmesh.sources.tables import FEED_LINE_SCHEMA
@@ -239,3 +240,25 @@ def test_schema_types(spark):
     df = feed_jobs.parse_route_lines(spark, data_folder("sf0.001"))
     types = {f.name: f.dataType for f in df.schema.fields}
     assert isinstance(types["stops"], T.IntegerType) and isinstance(types["airline_id"], T.LongType)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delivered_airports_replace_current_rows(spark, folder):
+    path = data_folder(folder)
+    delivered = {}
+    for r in sorted(JOBS["parse_airport_lines"](spark, path).collect(), key=lambda r: (r.file_name, r.line_no)):
+        if r.id is not None:
+            delivered[r.id] = normalise(tuple(r)[2:])
+    current = {r.id: normalise(tuple(r)) for r in JOBS["canonical_airports"](spark, path).collect()}
+    want = {}
+    for key in delivered.keys() | current.keys():
+        if key not in delivered:
+            change = "kept"
+        elif key not in current:
+            change = "new"
+        else:
+            change = "same" if delivered[key] == current[key] else "changed"
+        want[key] = (*delivered.get(key, current.get(key)), change)
+    rows = JOBS["merge_delivered_airports"](spark, path).collect()
+    assert len(rows) == len(want) and {r.id: normalise(tuple(r)) for r in rows} == want
+    assert {"new", "kept"} <= {r.change for r in rows}
