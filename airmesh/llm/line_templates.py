@@ -78,7 +78,8 @@ def drop_recurring_lines(documents: DataFrame, depth: int = DEPTH, similarity: f
     documents = documents.drop("dropped_lines", "line_document", "line_places")
     every = documents.select(_document().alias("document"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = materialize(_parsed(every, depth).drop("tokens"), "lines")
-    distinct = lines.groupBy("leaf", "same").agg(F.min(F.struct("document", "place")).alias("first"), F.max("document").alias("last"))
+    distinct = materialize(lines.groupBy("leaf", "same").agg(
+        F.min(F.struct("document", "place")).alias("first"), F.max("document").alias("last")), "distinct-lines")
     voted = _templates(documents, distinct, depth, similarity).withColumn("voted", F.lit(True))
     template = F.when(F.col("voted"), F.struct(F.lit(True).alias("voted"), F.col("leaf").alias("id"))).otherwise(
         F.struct(F.lit(False).alias("voted"), F.col("same").alias("id")))
