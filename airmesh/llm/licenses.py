@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airmesh.llm.token_files import send_few_texts
+
 SIMILARITY = 0.6
 
 #: Standard notices by SPDX identifier.
@@ -93,6 +95,7 @@ def find_notices(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
 
     schema = T.StructType([*files.select(*columns).schema.fields, T.StructField("license", T.StringType()),
                            T.StructField("similarity", T.DoubleType())])
+    send_few_texts(files.sparkSession)
     return files.select(*columns, "text").mapInArrow(compare, schema)
 
 
