@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from airmesh.llm.token_files import send_few_texts
+from airmesh.session import materialize
 
 SIMILARITY = 0.6
 
@@ -107,7 +108,7 @@ def scan_licenses(files: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     own notice; repeated rows get equal results; two licence files of one directory are settled by
     similarity, then path. Existing columns of the added names are replaced.
     """
-    found = find_notices(files.drop("license_path"), similarity).withColumn(
+    found = materialize(find_notices(files.drop("license_path"), similarity), "notices").withColumn(
         "license_directory", F.regexp_extract("path", r"^(.*/)?[^/]*$", 1))
     name = F.regexp_extract("path", r"[^/]*$", 0)
     declared = (found.filter(name.rlike(_LICENCE_FILE) & F.col("license").isNotNull())
