@@ -21,6 +21,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK_IDS = 1024
 _SLOTS = 512
@@ -98,8 +99,9 @@ def encode_stripe(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> dict:
     ids = np.ascontiguousarray(ids, "<u4")
     if not len(ids):
         return {"dictionary": b"", "payloads": [], "checksums": []}
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
+    coded = pa.array(ids).dictionary_encode()
+    distinct, inverse = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    order = np.argsort(-np.bincount(inverse), kind="stable")
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
     n, steps = -(-len(ids) // block_ids), min(block_ids, len(ids))

@@ -53,15 +53,15 @@ class TokenEncoder:
     def _forget(self) -> None:
         self._codes = _Codes()
         self._codes[None] = 0
-        self._flat, self._ends = array("I", [self._end_id]), array("q", [0, 1])
-        self._unsafe = np.zeros(1, bool)
+        self._flat = array("I", [self._end_id])
+        self._starts, self._sizes, self._unsafe = np.zeros(1, np.int64), np.ones(1, np.int64), np.zeros(1, bool)
 
     def _learn(self) -> None:
         """Encodes the words met for the first time. Words with white space at an end are unsafe:
         the tokenizer would join it with the space beside it."""
         new, self._codes.new = self._codes.new, []
         unsafe = np.zeros(len(new), bool)
-        sizes = np.zeros(len(new), np.int64)
+        starts, sizes = np.zeros(len(new), np.int64), np.zeros(len(new), np.int64)
         later, opening = [], []
         for i, word in enumerate(new):
             if isinstance(word, tuple):
@@ -71,18 +71,19 @@ class TokenEncoder:
                 unsafe[i] = True
             else:
                 later.append(i)
-        ids = [np.empty(0, np.uint32)] * len(new)
         for i, own in zip(opening, self._encode([new[i][0] for i in opening])):
-            ids[i] = np.array(own, np.uint32)
+            starts[i], sizes[i] = len(self._flat), len(own)
+            self._flat.extend(own)
         for a in range(0, len(later), _JOINED_WORDS):
             some = later[a:a + _JOINED_WORDS]
             joined = np.array(self._encode([" " + " ".join([new[i] for i in some])])[0], np.uint32)
-            starts = np.flatnonzero(self._opens_word[joined])
-            for i, own in zip(some, np.split(joined, starts[1:]), strict=True):
-                ids[i] = own
-        sizes[:] = [len(own) for own in ids]
-        self._flat.frombytes(np.concatenate(ids).tobytes())
-        self._ends.frombytes((self._ends[-1] + np.cumsum(sizes)).tobytes())
+            begins = np.flatnonzero(self._opens_word[joined])
+            if len(begins) != len(some):
+                raise ValueError("the tokenizer does not split a text in front of every space")
+            starts[some], sizes[some] = len(self._flat) + begins, np.diff(begins, append=len(joined))
+            self._flat.frombytes(joined.tobytes())
+        self._starts = np.concatenate([self._starts, starts])
+        self._sizes = np.concatenate([self._sizes, sizes])
         self._unsafe = np.concatenate([self._unsafe, unsafe])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,10 +107,8 @@ class TokenEncoder:
             self._learn()
         firsts = np.cumsum(counts) - counts
         whole = np.flatnonzero(np.logical_or.reduceat(self._unsafe[codes], firsts))
-        flat, ends = np.frombuffer(self._flat, np.uint32).copy(), np.frombuffer(self._ends, np.int64).copy()
-        starts = ends[codes]
-        sizes = ends[codes + 1] - starts
-        shift = starts - (np.cumsum(sizes) - sizes)
+        flat, sizes = np.array(self._flat, np.uint32), self._sizes[codes]
+        shift = self._starts[codes] - (np.cumsum(sizes) - sizes)
         ids = flat[np.arange(sizes.sum()) + np.repeat(shift, sizes)]
         lengths = np.add.reduceat(sizes, firsts)
         if not len(whole):
