@@ -26,10 +26,10 @@ _BATCH_CHARS = 2_000_000
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 _STRIPE = pa.schema([
-    ("part", pa.int32()), ("stripe", pa.int32()), ("n_ids", pa.int64()),
+    ("part", pa.int32()), ("first_id", pa.int64()), ("n_ids", pa.int64()),
     ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
     ("dictionary", pa.binary()), ("payloads", pa.list_(pa.binary())), ("checksums", pa.list_(pa.int64()))])
-_STRIPE_DDL = ("part int, stripe int, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
+_STRIPE_DDL = ("part int, first_id bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
                "dictionary binary, payloads array<binary>, checksums array<bigint>")
 
 
@@ -61,14 +61,14 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     table gives a folder without stripes.
     """
     def encode(batches):
-        part, stripe = TaskContext.get().partitionId(), 0
+        part, first_id = TaskContext.get().partitionId(), 0
         doc_ids, ids, lengths, waiting = [], [], [], 0
 
         def row():
             own = np.concatenate(ids)
             coded = encode_stripe(own)
             return pa.RecordBatch.from_pylist([{
-                "part": part, "stripe": stripe, "n_ids": len(own), "doc_ids": doc_ids,
+                "part": part, "first_id": first_id, "n_ids": len(own), "doc_ids": doc_ids,
                 "lengths": np.concatenate(lengths).tolist(), **coded}], schema=_STRIPE)
 
         for batch in text_slices(batches):
@@ -79,7 +79,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
             waiting += len(own)
             if waiting >= stripe_ids:
                 yield row()
-                doc_ids, ids, lengths, waiting, stripe = [], [], [], 0, stripe + 1
+                first_id += waiting
+                doc_ids, ids, lengths, waiting = [], [], [], 0
         if doc_ids:
             yield row()
 
@@ -93,24 +94,29 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the token files: ``doc_id, start, ids`` with the ids as one binary of
     little-endian unsigned 32-bit integers, and ``start`` the number of ids of all documents
-    before it. Raises if a block fails its checksum."""
+    before it. Raises if a block fails its checksum.
+
+    Stripes know their place in their part, so only the sizes of the parts, one row for each task
+    that wrote them, are broadcast, and no ids are shuffled."""
     def decode(batches):
         for batch in batches:
             for row in batch.to_pylist():
                 ids = decode_stripe(row["dictionary"], row["payloads"], row["checksums"], row["n_ids"])
                 ends = np.cumsum(row["lengths"])
+                begins = ends - row["lengths"]
                 data = memoryview(ids.astype("<u4", copy=False)).cast("B")
                 for a in range(0, len(ends), 1000):
-                    some, begins = ends[a:a + 1000], (ends - row["lengths"])[a:a + 1000]
+                    some = list(zip(begins[a:a + 1000], ends[a:a + 1000]))
                     yield pa.RecordBatch.from_arrays([
-                        pa.array([row["part"]] * len(some), pa.int32()), pa.array([row["stripe"]] * len(some), pa.int32()),
-                        pa.array(row["doc_ids"][a:a + 1000], pa.int64()), pa.array(begins, pa.int64()),
-                        pa.array([bytes(data[4 * x:4 * y]) for x, y in zip(begins, some)], pa.binary())],
-                        names=["part", "stripe", "doc_id", "begins", "ids"])
+                        pa.array([row["part"]] * len(some), pa.int32()), pa.array(row["doc_ids"][a:a + 1000], pa.int64()),
+                        pa.array(begins[a:a + 1000] + row["first_id"], pa.int64()),
+                        pa.array([bytes(data[4 * x:4 * y]) for x, y in some], pa.binary())],
+                        names=["part", "doc_id", "begins", "ids"])
 
     files = spark.read.parquet(path)
-    before = Window.orderBy("part", "stripe").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("part", "stripe", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("before"))
-    documents = files.mapInArrow(decode, "part int, stripe int, doc_id bigint, begins bigint, ids binary")
-    return (documents.join(offsets, ["part", "stripe"])
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (files.groupBy("part").agg(F.sum("n_ids").alias("n"))
+             .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    documents = files.mapInArrow(decode, "part int, doc_id bigint, begins bigint, ids binary")
+    return (documents.join(F.broadcast(parts), "part")
             .select("doc_id", (F.col("before") + F.col("begins")).alias("start"), "ids"))
