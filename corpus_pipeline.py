@@ -37,9 +37,14 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id of every group of near copies."""
-    groups = simhash_groups(docs, jobs.SIMHASH_WORDS, jobs.SIMHASH_BITS)
-    return docs.join(groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    """One document of every group of near copies: the one with the lowest id, with null ids last.
+    Rows are told apart by numbers of their own, because ids may be missing or repeated."""
+    numbered = materialize(docs.withColumn("row", F.monotonically_increasing_id()), "numbered")
+    groups = simhash_groups(numbered.select(F.col("row").alias("doc_id"), "text"), jobs.SIMHASH_WORDS, jobs.SIMHASH_BITS)
+    ids = numbered.select("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row").alias("rank"))
+    first = (groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+             .groupBy("component_id").agg(F.min("rank").alias("rank")).select("rank.row"))
+    return numbered.join(first, "row", "left_semi").select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
