@@ -30,7 +30,8 @@ def _parse(line: Column) -> Column:
 
 
 def _document() -> Column:
-    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID))
+    """Documents by id, null ids last; different texts are different documents under any id."""
+    return F.struct(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("id"), F.xxhash64("text").alias("text"))
 
 
 def _lines_at(text: Column, places: Column) -> Column:
@@ -71,8 +72,9 @@ def _templates(documents: DataFrame, distinct: DataFrame, depth: int, similarity
 def drop_recurring_lines(documents: DataFrame, depth: int = DEPTH, similarity: float = SIMILARITY) -> DataFrame:
     """``documents`` with recurring lines removed from ``text``, and ``dropped_lines``, their number.
 
-    Lines end at line feeds; blank lines stay. Rows that share an id are one document and lose
-    the same lines, and so are all rows with a null id, which comes last. A null text stays null.
+    Lines end at line feeds; blank lines stay. Rows with the same id and text are one document;
+    different texts under one id, or without an id, are documents of their own. Null ids come
+    last. A null text stays null.
     Existing columns ``dropped_lines``, ``line_document`` and ``line_places`` are replaced.
     """
     documents = documents.drop("dropped_lines", "line_document", "line_places")

@@ -192,6 +192,12 @@ def test_recurring_lines_stay_once(spark, odd, empty):
     assert drop_recurring_lines(empty).count() == 0
 
 
+def test_lines_of_other_texts_under_one_id_stay(spark):
+    rows = [(1, "a shared line\nfirst"), (None, "a shared line\nsecond"), (None, "unique text\nthird"), (7, "a shared line\nx"), (7, "only here\ny")]
+    got = {r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert got == {rows[0][1], "second", rows[2][1], "x", rows[4][1]}
+
+
 def test_classifier_separates_labels_and_scores_odd_texts(spark, odd, empty):
     rng = random.Random(8)
     texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) + ("" if i % 2 else "###") for _ in range(300)) for i in range(60)]
