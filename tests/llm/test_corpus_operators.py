@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from airmesh.llm.class_ngrams import score_texts
-from airmesh.llm.licenses import scan_licenses
+from airmesh.llm.licenses import SIMILARITY, TemplateIndex, scan_licenses
 from airmesh.llm.line_templates import drop_recurring_lines
 from airmesh.llm.mixing import mix_sources, permuted, shard_draws, source_targets, taken_texts
 from airmesh.llm.packing import pack_documents
@@ -217,6 +217,17 @@ def test_licenses_come_from_notices_or_directories(spark):
     assert got["z.py"] == (None, None) and got[None] == ("MIT", None) and got["a/y2.py"] == ("MIT", "a/LICENSE")
 
 
+@pytest.mark.parametrize("notice, license", [
+    ("GNU General Public License, version 2", "GPL-2.0"), ("GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"), ("Eclipse Public License, Version 2.0", "EPL-2.0"), ("SPDX-License-Identifier: MIT", "MIT"),
+    ("GNU Library General Public License, version 2", "LGPL-2.0"), ("Released under the MIT License by its authors", "MIT"),
+    ("Licensed under GPLv2+", "GPL-2.0-or-later"), ("Sun Public License, Version 1.0", None),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted\nRedistributions in binary form must "
+     "reproduce the notice", "BSD-2-Clause")])
+def test_notices_name_their_own_licence(notice, license):
+    assert TemplateIndex().find(notice, SIMILARITY)[0] == license
+
+
 def test_top_inner_products_match_brute_force(spark):
     rng = np.random.default_rng(9)
     vectors = rng.normal(0, 0.2, (400, 16)).round(1)
