@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmesh.llm.class_ngrams import score_texts
+from airmesh.llm.collocations import collocations
+from airmesh.llm.importance_resampling import resample_documents
 from airmesh.llm.line_templates import drop_recurring_lines
 from airmesh.llm.mixing import mix_sources
 from airmesh.llm.packing import pack_documents
 from airmesh.llm.passage_classifier import fit_scorer, score_documents
 from airmesh.llm.quality_rules import MEASURES, apply_rules
 from airmesh.llm.simhash import simhash_groups
+from airmesh.llm.token_counts import count_tokens, default_pieces
 from airmesh.llm.token_files import read_token_files, write_token_files
 from airmesh.llm.token_ids import default_tokenizer
 from airmesh.llm.topk import top_inner_products
@@ -94,3 +97,19 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_recurring_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that an earlier document already has."""
     return drop_recurring_lines(_table(spark, folder, "documents")).select("doc_id", "text", "dropped_lines")
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws the tenth of all documents of 20 words or more that is most like the benchmark texts."""
+    drawn = resample_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of tokens of every document, and whether it exceeds a context of 4096."""
+    return count_tokens(_table(spark, folder, "documents"), default_pieces(), limit=4096)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of every language whose words belong together most."""
+    return collocations(_table(spark, folder, "documents"))
