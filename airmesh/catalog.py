@@ -42,6 +42,7 @@ JOBS = {
     "country_pair_route_counts": network.country_pair_route_counts,
     "two_leg_reach_counts": network.two_leg_reach_counts,
     "reachable_within_legs": network.reachable_within_legs,
+    "country_pair_fewest_legs": network.country_pair_fewest_legs,
     "vertices_by_id_or_country": network.vertices_by_id_or_country,
     "canada_route_sentences": network.canada_route_sentences,
     "route_sentences": network.route_sentences,
@@ -68,9 +69,15 @@ JOBS = {
     "isolated_airports": connectivity.isolated_airports,
     "outside_main_network": connectivity.outside_main_network,
     "country_network_summary": connectivity.country_network_summary,
+    # the network with its feeders
+    "hub_dependency": connectivity.hub_dependency,
+    "strongly_connected_airports": connectivity.strongly_connected_airports,
+    "network_core": connectivity.network_core,
+    "airport_triangles": connectivity.airport_triangles,
     # route searches
     "shortest_route": routing.shortest_route,
     "longest_route": routing.longest_route,
+    "alternative_routes": routing.alternative_routes,
     "distances_from_airport": routing.distances_from_airport,
     # ranks
     "airport_pagerank": ranking.airport_pagerank,
@@ -92,6 +99,7 @@ JOBS = {
     "route_state_as_of": changes.route_state_as_of,
     "route_history": changes.route_history,
     "opened_and_closed_connections": changes.opened_and_closed_connections,
+    "busiest_airport_over_time": changes.busiest_airport_over_time,
     "route_change_dedup_stream": streams.route_change_dedup_stream,
     "route_change_daily_counts": streams.route_change_daily_counts,
     "airline_change_totals_stream": streams.airline_change_totals_stream,
@@ -100,6 +108,7 @@ JOBS = {
     "airport_data_quality": quality.airport_data_quality,
     "route_data_quality": quality.route_data_quality,
     "canonical_airports": quality.canonical_airports,
+    "csv_network_profile": quality.csv_network_profile,
     "airport_country_imputation": quality.airport_country_imputation,
     # approximate summaries
     "approx_distinct_endpoints": approx.approx_distinct_endpoints,

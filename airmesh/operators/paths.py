@@ -18,11 +18,14 @@ halves per middle airport and side settle every conflict without enumerating all
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airmesh.session import materialize
 
+# Partial routes followed per leg by the dive that opens the search for long routes.
+_DIVE_WIDTH = 1000
+
 
 def weighted_pairs(edges: DataFrame) -> DataFrame:
     """Distinct directed pairs without self-loops, with their ``w`` in metres."""
@@ -84,6 +87,49 @@ def shortest_route(pairs: DataFrame, source: DataFrame, target: DataFrame) -> Da
     return best.join(target.select("id"), "id").select("path", "legs", "distance_m")
 
 
+def shortest_routes(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame, k: int) -> DataFrame:
+    """The ``k`` shortest different routes from source to target that repeat no vertex (all if there
+    are fewer): ``position, path, legs, distance_m``.
+
+    One search backwards from the target tells how far every vertex is from it. Partial routes then
+    grow from the source by one leg at a time, and one goes on only if, by the shortest way from
+    where it stands, it would still be among the best ``k`` known. A first dive that follows the most
+    promising ones finds routes to compare with.
+    """
+    spark = pairs.sparkSession
+    empty = spark.createDataFrame([], "path array<bigint>, legs int, distance_m bigint")
+    source, target = source_id.first(), target_id.first()
+    found = empty
+    if source is not None and target is not None and source["id"] != target["id"]:
+        source, target = source["id"], target["id"]
+        back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
+        ahead = single_source(back, target_id).select(F.col("id").alias("dst"), F.col("distance_m").alias("rest"))
+        legs = materialize(pairs.filter((F.col("src") != target) & (F.col("dst") != source)).join(ahead, "dst").select("src", "dst", "w", "rest"), "routes")
+        start = spark.createDataFrame([([source], source, 0)], "path array<bigint>, last bigint, d bigint")
+        best = [F.col("distance_m"), F.col("legs"), F.col("path")]
+        limit = None
+        for width in (_DIVE_WIDTH, None):
+            partial, found = start, empty
+            while not partial.isEmpty():
+                step = (partial.join(legs, F.col("last") == F.col("src")).filter(~F.array_contains("path", F.col("dst")))
+                        .select(F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("last"), (F.col("d") + F.col("w")).alias("d"), "rest"))
+                if limit is not None:
+                    step = step.filter(F.col("d") + F.col("rest") <= limit)
+                step = materialize(step, "routes")
+                complete = step.filter(F.col("last") == target).select("path", (F.size("path") - 1).alias("legs"), F.col("d").alias("distance_m"))
+                found = materialize(found.unionByName(complete).orderBy(*best).limit(k), "routes")
+                known = found.agg(F.count(F.lit(1)), F.max("distance_m")).first()
+                limit = known[1] if known[0] == k else limit
+                partial = step.filter(F.col("last") != target)
+                if limit is not None:
+                    partial = partial.filter(F.col("d") + F.col("rest") <= limit)
+                if width:
+                    partial = materialize(partial.orderBy(F.col("d") + F.col("rest"), "path").limit(width), "routes")
+                partial = partial.drop("rest")
+    place = F.row_number().over(Window.orderBy("distance_m", "legs", "path")).cast("int")
+    return found.select(place.alias("position"), "path", "legs", "distance_m")
+
+
 def _ranked_halves(halves: DataFrame, key: str, inner: str, k: int) -> DataFrame:
     """The ``k`` best halves per ``key`` by (distance desc, inner id asc), found by ``k`` rounds
     of a max aggregate so that a hub key is combined map-side rather than sorted in one task."""
@@ -110,7 +156,7 @@ def longest_route(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame,
     if max_legs < 1:
         raise ValueError("max_legs must be at least 1")
     if max_legs > 4:
-        return _longest_by_enumeration(pairs, source_id, target_id, max_legs)
+        return _longest_by_bounds(pairs, source_id, target_id, max_legs)
     ends = (source_id.select(F.col("id").alias("s")).crossJoin(target_id.select(F.col("id").alias("t")))
             .filter(F.col("s") != F.col("t")))
     e = F.broadcast(ends)
@@ -154,37 +200,69 @@ def longest_route(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame,
             .select("path", F.col("legs").cast("int").alias("legs"), F.col("distance_m").cast("bigint").alias("distance_m")))
 
 
-def _longest_by_enumeration(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame, max_legs: int) -> DataFrame:
-    """Exact search for bounds above four legs: grows simple partial routes one leg at a time and
-    drops those that cannot reach the target in the legs left (hop distances to the target are
-    found first by a backward breadth-first search). The work grows with out-degree to the power
-    of the bound, so keep the bound small."""
-    spark = pairs.sparkSession
-    checkpoint_dir(spark)
-    p = materialize(pairs.select("src", "dst", "w"), "routes")
-    t = target_id.select(F.col("id").alias("t"))
-    hops = t.select(F.col("t").alias("id"), F.lit(0).alias("h"))
-    frontier = hops.select("id")
-    for level in range(1, max_legs):
-        nxt = (p.join(frontier.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id")).distinct()
-               .join(hops.select("id"), "id", "left_anti"))
-        hops = materialize(hops.unionByName(nxt.withColumn("h", F.lit(level))), "routes")
-        frontier = hops.filter(F.col("h") == level).select("id")
-    partial = (source_id.crossJoin(t).filter(F.col("id") != F.col("t"))
-               .select(F.array(F.col("id")).alias("path"), F.col("id").alias("last"), F.lit(0).cast("bigint").alias("d"), "t"))
-    done = None
-    for legs in range(1, max_legs + 1):
-        left = max_legs - legs
-        step = (partial.join(p, partial["last"] == p["src"])
-                .filter(~F.array_contains(F.col("path"), F.col("dst")))
-                .select(F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("last"),
-                        (F.col("d") + F.col("w")).alias("d"), "t"))
-        finished = step.filter(F.col("last") == F.col("t")).select(
-            "path", F.lit(legs).alias("legs"), F.col("d").alias("distance_m"))
-        done = finished if done is None else done.unionByName(finished)
-        partial = (step.filter(F.col("last") != F.col("t"))
-                   .join(hops.withColumnRenamed("id", "last"), "last")
-                   .filter(F.col("h") <= left).drop("h"))
-        partial = materialize(partial, "routes")
-    return (done.orderBy(F.col("distance_m").desc(), F.col("legs"), F.col("path")).limit(1)
-            .select("path", F.col("legs").cast("int").alias("legs"), F.col("distance_m").cast("bigint").alias("distance_m")))
+def _best_tails(pairs: DataFrame, target: int, legs: int) -> list[DataFrame]:
+    """For every number of legs left up to ``legs``: how far a walk to the target can still get from
+    each vertex, as ``id, far, via, second``. ``far`` is the longest walk that never turns straight
+    back, ``via`` its next vertex, ``second`` the longest by another next vertex."""
+    edges = pairs.select(F.col("src").alias("id"), F.col("dst").alias("via"), "w")
+    last_leg = edges.filter(F.col("via") == target).select("id", "via", F.col("w").alias("d"))
+    tails = []
+    for _ in range(legs):
+        steps = last_leg
+        if tails:
+            onward = tails[-1].select(F.col("id").alias("via"), "far", F.col("via").alias("turn"), "second")
+            rest = F.when(F.col("turn") != F.col("id"), F.col("far")).otherwise(F.col("second"))
+            steps = steps.unionByName(edges.join(onward, "via").withColumn("d", F.col("w") + rest)
+                                      .filter(F.col("d").isNotNull()).select("id", "via", "d"))
+        ranked = _ranked_halves(materialize(steps, "tails"), "id", "via", 2)
+        first = F.col("rank") == 1
+        tails.append(materialize(ranked.groupBy("id").agg(
+            F.max(F.when(first, F.col("d"))).alias("far"), F.max(F.when(first, F.col("via"))).alias("via"),
+            F.max(F.when(~first, F.col("d"))).alias("second")), "tails"))
+    return tails
+
+
+def _longest_by_bounds(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame, max_legs: int) -> DataFrame:
+    """Branch and bound for more than four legs: partial routes grow by one leg at a time, and one
+    goes on only if it can still become as long as the longest complete route known.
+
+    How far it can get comes from :func:`_best_tails`. A first dive that follows the most promising
+    partial routes finds a long route to compare with; the search after it is complete, so the dive
+    only decides how much is searched.
+    """
+    empty = pairs.sparkSession.createDataFrame([], "path array<bigint>, legs int, distance_m bigint")
+    source, target = source_id.first(), target_id.first()
+    if source is None or target is None or source["id"] == target["id"]:
+        return empty
+    source, target = source["id"], target["id"]
+    p = materialize(pairs.filter((F.col("dst") != source) & (F.col("src") != target)).select("src", "dst", "w"), "routes")
+    tails = _best_tails(p, target, max_legs - 1)
+    start = empty.sparkSession.createDataFrame([([source], source, 0)], "path array<bigint>, last bigint, d bigint")
+
+    def grow(partial: DataFrame, left: int) -> tuple[DataFrame, DataFrame | None]:
+        """Complete routes one leg on, and partial ones with the length they can reach at most."""
+        step = (partial.join(p, F.col("last") == F.col("src")).filter(~F.array_contains("path", F.col("dst")))
+                .select(F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("last"), (F.col("d") + F.col("w")).alias("d")))
+        complete = step.filter(F.col("last") == target).select(
+            "path", (F.size("path") - 1).alias("legs"), F.col("d").alias("distance_m"))
+        if not left:
+            return complete, None
+        rest = F.when(~F.array_contains("path", F.col("via")), F.col("far")).otherwise(F.col("second"))
+        ahead = step.filter(F.col("last") != target).join(tails[left - 1], F.col("last") == F.col("id"))
+        return complete, ahead.withColumn("reach", F.col("d") + rest).filter(F.col("reach").isNotNull()).select("path", "last", "d", "reach")
+
+    def search(width: int | None, known: int) -> tuple[int, DataFrame]:
+        partial, found = start, empty
+        for left in reversed(range(max_legs)):
+            complete, ahead = grow(partial, left)
+            complete = materialize(complete.filter(F.col("distance_m") >= known).orderBy(F.col("distance_m").desc(), "legs", "path").limit(1), "routes")
+            known = max(known, complete.agg(F.max("distance_m")).first()[0] or 0)
+            found = found.unionByName(complete)
+            if ahead is not None:
+                ahead = ahead.filter(F.col("reach") >= known)
+                partial = materialize(ahead.orderBy(F.col("reach").desc(), "path").limit(width) if width else ahead, "routes").drop("reach")
+        return known, found
+
+    known, _ = search(_DIVE_WIDTH, 0)
+    _, found = search(None, known)
+    return found.orderBy(F.col("distance_m").desc(), "legs", "path").limit(1)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _report(counts: DataFrame, checks: Sequence[str]) -> DataFrame:
@@ -85,3 +86,22 @@ def canonical_rows(airports: DataFrame, order: Sequence[str]) -> DataFrame:
         fields += [F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(c)]
     best = airports.groupBy("id").agg(F.min(F.struct(*fields)).alias("b"))
     return best.select("id", *[F.col(f"b.{c}").alias(c) for c in order])
+
+
+def column_profile(table: DataFrame) -> DataFrame:
+    """One row per column: ``column_name, n_rows, n_null, n_distinct`` (different values that are
+    not null). Text is compared exactly, NaN equals itself, and 0.0 equals -0.0.
+
+    Rows become (column, value) pairs that are counted before they are shuffled, so frequent values
+    cost one row per task, and all columns share one pass.
+    """
+    def text(field: T.StructField) -> Column:
+        value = F.col(f"`{field.name}`")
+        return (F.when(value == 0, F.lit(0.0)).otherwise(value) if isinstance(field.dataType, T.DoubleType) else value).cast("string")
+
+    pairs = F.explode(F.array(*(F.struct(F.lit(f.name).alias("column_name"), text(f).alias("value")) for f in table.schema.fields)))
+    values = table.select(pairs.alias("p")).groupBy("p.column_name", "p.value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"), F.count("value").alias("n_distinct"))
+    names = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")
+    return F.broadcast(names).join(found, "column_name", "left").na.fill(0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airmesh.operators import changes
 from airmesh.operators import graph as gr
+from airmesh.operators.leaders import leaders_over_time, load_changes
 from airmesh.session import work_dir
 from airmesh.sources import tables
 
@@ -52,3 +53,16 @@ def opened_and_closed_connections(spark: SparkSession, folder: str) -> DataFrame
                                           changes.deciding_changes(tables.route_changes(spark, folder)))
     airports = gr.valid_airports(tables.airports(spark, folder))
     return gr.triplets(gr.Graph(airports, changed), attrs=["name"]).select("src", "dst", "src_name", "dst_name", "change")
+
+
+def busiest_airport_over_time(spark: SparkSession, folder: str) -> DataFrame:
+    """For each country, which airport had most routes and from when to when, as changes took effect."""
+    airports = gr.valid_airports(tables.airports(spark, folder))
+    ends = {"src": "src_airport_id", "dst": "dst_airport_id"}
+
+    def valid(rows: DataFrame) -> DataFrame:
+        return gr.edges_within(rows.withColumnsRenamed({v: k for k, v in ends.items()}), airports).withColumnsRenamed(ends)
+
+    changed = load_changes(valid(tables.routes(spark, folder)), valid(tables.route_changes(spark, folder)))
+    periods = leaders_over_time(airports, changed, "country")
+    return periods.join(airports.select("id", "name"), "id").select("country", "valid_from", "valid_to", "id", "name", "peak_load")

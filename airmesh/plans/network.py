@@ -123,6 +123,23 @@ def reachable_within_legs(spark: SparkSession, folder: str, name: str = params.S
     return reach.reachable_within(g.edges, source, max_legs)
 
 
+def country_pair_fewest_legs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every two countries, how few legs it takes to travel from one to the other."""
+    g = load_graph(spark, folder)
+    legs = reach.fewest_legs_between_groups(g.vertices, g.edges, "country")
+    return legs.withColumnsRenamed({"src_group": "src_country", "dst_group": "dst_country"})
+
+
+def load_whole_network(spark: SparkSession, folder: str) -> gr.Graph:
+    """Complete airports of the main and the feeder tables as ``id``, and all route edges of both
+    with their carrier's code whose ends are among them."""
+    airports, feeders = tables.airports(spark, folder), tables.feeder_airports(spark, folder)
+    complete = gr.airport_vertices(airports).select("id").unionByName(gr.airport_vertices(feeders).select("id")).distinct()
+    edges = (gr.route_edges(tables.routes(spark, folder), extra=("airline",))
+             .unionByName(gr.route_edges(tables.feeder_routes(spark, folder), extra=("airline",))))
+    return gr.Graph(complete, gr.edges_within(edges, complete))
+
+
 def _graph_labelled_by_country(spark: SparkSession, folder: str) -> gr.Graph:
     """Route ends that are ids of airport rows with a country, labelled with the smallest
     country, and every route with both ends among them."""

@@ -32,3 +32,4 @@ PAGERANK_TOL = 1e-5
 FIRST_AIRPORTS = 10
 TOP_ROUTES = 10
 PAGERANK_K = 3
+ALTERNATIVE_ROUTES = 10

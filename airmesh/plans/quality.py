@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airmesh.operators import nearest, quality
 from airmesh.session import work_dir
-from airmesh.sources import tables
+from airmesh.sources import csv, tables
 from airmesh.sources.tables import AIRPORT_SCHEMA
 
 # Column order that decides which row of an id is kept: name, country, then the table order.
@@ -53,3 +53,16 @@ def airport_country_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("id", "latitude", "longitude", F.col("label").alias("country"), "neighbor_id", "distance_m")
 
 
+
+
+def csv_network_profile(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Exports airports, airlines and routes as CSV files, reads them back and profiles every
+    column, so that values lost or shifted on the way show against a profile of the tables."""
+    target = out_dir or work_dir(spark, "csv_network")
+    profiles = []
+    for name in ("airports", "airlines", "routes"):
+        path = os.path.join(target, f"{name}.csv")
+        csv.export_table(tables.read_table(spark, folder, name).select(*tables.SCHEMAS[name].names), path)
+        profile = quality.column_profile(csv.read_exported(spark, path, tables.SCHEMAS[name]))
+        profiles.append(profile.select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_null", "n_distinct"))
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])

@@ -23,6 +23,13 @@ def shortest_route(spark: SparkSession, folder: str, src_name: str = params.SOUR
     return paths.shortest_route(paths.weighted_pairs(g.edges), source, target)
 
 
+def alternative_routes(spark: SparkSession, folder: str, src_name: str = params.SOURCE_AIRPORT,
+                       dst_name: str = params.TARGET_AIRPORT, k: int = params.ALTERNATIVE_ROUTES) -> DataFrame:
+    """The ``k`` shortest different routes between two named airports."""
+    g = load_weighted(spark, folder)
+    return paths.shortest_routes(paths.weighted_pairs(g.edges), _resolve(g, src_name), _resolve(g, dst_name), k)
+
+
 def distances_from_airport(spark: SparkSession, folder: str, name: str = params.SOURCE_AIRPORT) -> DataFrame:
     """Least travel distance from a named airport to every airport it reaches."""
     g = load_weighted(spark, folder)

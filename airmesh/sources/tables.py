@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-NETWORK_TABLES = ("airports", "airlines", "routes", "route_changes", "feed_lines")
+NETWORK_TABLES = ("airports", "airlines", "routes", "route_changes", "feed_lines", "feeder_airports", "feeder_routes")
 
 AIRPORT_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -104,3 +104,11 @@ def route_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_lines")
+
+
+def feeder_airports(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feeder_airports")
+
+
+def feeder_routes(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feeder_routes")

@@ -80,11 +80,12 @@ def _upsert_batches(df: DataFrame, out_dir: str, checkpoint: str, key: list[str]
     the version before it, and two versions take turns: a batch replayed after a failure finds
     the version it started from untouched."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table = batch
+        table = batch = batch.persist()
         if batch_id:
             before = batch.sparkSession.read.schema(batch.schema).parquet(_version(out_dir, batch_id - 1))
             table = before.join(batch.select(*key), key, "left_anti").unionByName(batch)
         table.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_version(out_dir, batch_id))
+        batch.unpersist()
 
     return (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(write).trigger(availableNow=True).start())
