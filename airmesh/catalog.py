@@ -43,6 +43,7 @@ JOBS = {
     "two_leg_reach_counts": network.two_leg_reach_counts,
     "reachable_within_legs": network.reachable_within_legs,
     "country_pair_fewest_legs": network.country_pair_fewest_legs,
+    "missing_direct_routes": network.missing_direct_routes,
     "vertices_by_id_or_country": network.vertices_by_id_or_country,
     "canada_route_sentences": network.canada_route_sentences,
     "route_sentences": network.route_sentences,
@@ -109,6 +110,7 @@ JOBS = {
     "route_data_quality": quality.route_data_quality,
     "canonical_airports": quality.canonical_airports,
     "csv_network_profile": quality.csv_network_profile,
+    "repair_route_airports": quality.repair_route_airports,
     "airport_country_imputation": quality.airport_country_imputation,
     # approximate summaries
     "approx_distinct_endpoints": approx.approx_distinct_endpoints,

@@ -18,11 +18,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airmesh.session import materialize
+from airmesh.session import fixed_plans, materialize
 
 # Rounds computed per pass before a table is written: the plan grows with this, and a lost
 # executor recomputes at most one pass.
-ROUNDS_PER_PASS = 4
+ROUNDS_PER_PASS = 8
+# Links that one task handles per round.
+LINKS_PER_TASK = 50_000
 
 
 def edge_weights(edges: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def edge_weights(edges: DataFrame) -> DataFrame:
 
 def _advance(links: DataFrame, ranks: DataFrame, reset: float) -> DataFrame:
     """``id, ranks`` with the ranks of one more round at the end of every vertex's array."""
-    sent = links.join(ranks.withColumnRenamed("id", "src"), "src")
+    sent = links.join(ranks.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")
     sums = sent.groupBy(F.col("dst").alias("id")).agg(
         F.sum(F.col("w") * F.element_at("ranks", -1)).alias("s"), F.max(F.when(F.col("own"), F.col("ranks"))).alias("old"))
     return sums.select("id", F.concat("old", F.array(F.lit(float(reset)) + F.lit(1.0 - reset) * F.col("s"))).alias("ranks"))
@@ -55,20 +57,23 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     ids = vertices.select("id").distinct()
     weights = edge_weights(edges).withColumn("own", F.lit(False))
     carry = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
-    links = materialize(weights.unionByName(carry), "pagerank").repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    links = materialize(weights.unionByName(carry), "pagerank")
+    tasks = max(1, -(-links.count() // LINKS_PER_TASK))
+    links = links.repartition(tasks, "src").persist(StorageLevel.MEMORY_AND_DISK)
     ranks = ids.select("id", F.array(F.lit(float(reset))).alias("ranks"))
     done, settled = 0, False
-    while not settled and (max_iter is None or done < max_iter):
-        width = ROUNDS_PER_PASS if max_iter is None else min(ROUNDS_PER_PASS, max_iter - done)
-        for _ in range(width):
-            ranks = _advance(links, ranks, reset)
-        ranks = materialize(ranks, "pagerank")
-        rank = [F.element_at("ranks", k + 1) for k in range(width + 1)]
-        changes = [F.abs(new - old) / (old if relative else F.lit(1.0)) for old, new in zip(rank, rank[1:])]
-        largest = ranks.agg(*(F.max(change) for change in changes)).first()
-        last = next((k for k, change in enumerate(largest, 1) if change is None or change <= tol), None)
-        settled, done = last is not None, done + width
-        ranks = ranks.select("id", F.array(rank[last or width]).alias("ranks"))
+    with fixed_plans(ids.sparkSession, tasks):
+        while not settled and (max_iter is None or done < max_iter):
+            width = ROUNDS_PER_PASS if max_iter is None else min(ROUNDS_PER_PASS, max_iter - done)
+            for _ in range(width):
+                ranks = _advance(links, ranks, reset)
+            ranks = materialize(ranks, "pagerank")
+            rank = [F.element_at("ranks", k + 1) for k in range(width + 1)]
+            changes = [F.abs(new - old) / (old if relative else F.lit(1.0)) for old, new in zip(rank, rank[1:])]
+            largest = ranks.agg(*(F.max(change) for change in changes)).first()
+            last = next((k for k, change in enumerate(largest, 1) if change is None or change <= tol), None)
+            settled, done = last is not None, done + width
+            ranks = ranks.select("id", F.array(rank[last or width]).alias("ranks"))
     links.unpersist()
     return _normalised(ranks.select("id", F.element_at("ranks", 1).alias("r0")))
 

@@ -38,18 +38,18 @@ def load_route_network(spark: SparkSession, folder: str, out_dir: str | None = N
         "file_name", "layout", "n_lines", "n_skipped", "n_accepted", "n_rejected")
 
 
-def merge_delivered_airports(spark: SparkSession, folder: str) -> DataFrame:
+def merge_delivered_airports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Merges the delivered airports files into the airport table: new airports are added, those
     delivered with other values are replaced, all others are kept.
 
-    Every run writes the merged table, sorted by id, to a folder of its own, so running again over
-    the same files leaves what was written as it is; returns the written table.
+    The merged table, sorted by id, is kept in ``out_dir``; running again over the same files leaves
+    it with the same rows. Returns the written table.
     """
     columns = [f.name for f in tables.AIRPORT_SCHEMA.fields]
     current = quality.canonical_rows(tables.airports(spark, folder), CANONICAL_ORDER).select(*columns)
     merged = feeds.merge_delivered(current, parse_airport_lines(spark, folder))
-    target = work_dir(spark, "merged_airports")
-    merged.repartitionByRange("id").sortWithinPartitions("id").write.parquet(target)
+    target = os.path.join(out_dir or work_dir(spark, "merged_airports"), "airports")
+    merged.repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

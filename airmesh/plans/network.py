@@ -10,6 +10,7 @@ from airmesh.operators import aggregates as agg
 from airmesh.operators import clean
 from airmesh.operators import graph as gr
 from airmesh.operators import reach
+from airmesh.operators.connections import most_wanted_links
 from airmesh.plans import params
 from airmesh.sources import tables
 
@@ -199,3 +200,13 @@ def top_routes(spark: SparkSession, folder: str, k: int = params.TOP_ROUTES) ->
         Window.orderBy(F.col("trips").desc(), "src", "dst")).cast("int"))
     out = _named_pairs(spark, folder, ranked)
     return out.select("position", "src", "dst", "src_name", "dst_name", "trips")
+
+
+def missing_direct_routes(spark: SparkSession, folder: str, k: int = params.MISSING_ROUTES) -> DataFrame:
+    """The ``k`` airport pairs without a direct route that most one-stop connections join: where a new
+    route would replace most of them."""
+    g = load_graph(spark, folder)
+    wanted = most_wanted_links(g.edges, k)
+    place = F.row_number().over(Window.orderBy(F.col("n_options").desc(), "src", "dst")).cast("int")
+    return gr.triplets(gr.Graph(g.vertices, wanted.withColumn("position", place)), attrs=["name"]).select(
+        "position", "src", "dst", "src_name", "dst_name", "n_vias", "n_options")

@@ -33,3 +33,4 @@ FIRST_AIRPORTS = 10
 TOP_ROUTES = 10
 PAGERANK_K = 3
 ALTERNATIVE_ROUTES = 10
+MISSING_ROUTES = 10

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airmesh.operators import nearest, quality
+from airmesh.operators.repair import repaired_routes
 from airmesh.session import work_dir
 from airmesh.sources import csv, tables
 from airmesh.sources.tables import AIRPORT_SCHEMA
@@ -66,3 +67,12 @@ def csv_network_profile(spark: SparkSession, folder: str, out_dir: str | None =
         profile = quality.column_profile(csv.read_exported(spark, path, tables.SCHEMAS[name]))
         profiles.append(profile.select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_null", "n_distinct"))
     return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])
+
+
+def repair_route_airports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Resolves missing and unlisted airport ids of routes by airport code, writes the routes whose
+    ends are then both known as a table, and returns every route that needed repair."""
+    target = os.path.join(out_dir or work_dir(spark, "repaired_routes"), "routes")
+    repaired = repaired_routes(tables.routes(spark, folder), tables.airports(spark, folder))
+    (repaired.filter(F.col("status") != "unresolved").drop("status").write.mode("overwrite").parquet(target))
+    return repaired.filter(F.col("status") != "known")

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -73,4 +75,20 @@ def materialize(df, tag: str = "step"):
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), "rounds", f"{tag}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def fixed_plans(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """Runs what is written inside without adaptive re-planning, in ``partitions`` partitions. For
+    loops of many short rounds over data of known size, where planning each round anew costs more
+    than it saves."""
+    own = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    before = {key: spark.conf.get(key) for key in own}
+    try:
+        for key, value in own.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from airmesh.catalog import JOBS
-from airmesh.compare import diff, normalise
+from airmesh.compare import as_multiset, diff, normalise
 from airmesh.operators import feeds
 from airmesh.plans import feeds as feed_jobs
 from airmesh.sources.tables import FEED_LINE_SCHEMA
@@ -262,3 +262,10 @@ def test_delivered_airports_replace_current_rows(spark, folder):
     rows = JOBS["merge_delivered_airports"](spark, path).collect()
     assert len(rows) == len(want) and {r.id: normalise(tuple(r)) for r in rows} == want
     assert {"new", "kept"} <= {r.change for r in rows}
+
+
+def test_merged_airports_stay_in_one_table(spark, tmp_path):
+    folder, out = data_folder("odd"), str(tmp_path)
+    first = as_multiset(feed_jobs.merge_delivered_airports(spark, folder, out_dir=out).collect())
+    again = as_multiset(feed_jobs.merge_delivered_airports(spark, folder, out_dir=out).collect())
+    assert first and first == again
