@@ -44,7 +44,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int, capac
     def cut(batches):
         part, ranks = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in text_slices(batches):
-            ids, sizes = encoder(tokenizer_path, end_id).encode([t or "" for t in batch.column("text").to_pylist()])
+            ids, sizes = encoder(tokenizer_path, end_id).encode(batch.column("text"))
             document, piece, start, length = cut_pieces(sizes, capacity)
             begins = (np.cumsum(sizes) - sizes)[document] + start
             data = memoryview(np.ascontiguousarray(ids, "<u4")).cast("B")

@@ -72,7 +72,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
                 "lengths": np.concatenate(lengths).tolist(), **coded}], schema=_STRIPE)
 
         for batch in text_slices(batches):
-            own, sizes = encoder(tokenizer_path, end_id).encode([t or "" for t in batch.column("text").to_pylist()])
+            own, sizes = encoder(tokenizer_path, end_id).encode(batch.column("text"))
             doc_ids += batch.column("doc_id").to_pylist()
             ids.append(own)
             lengths.append(sizes)
