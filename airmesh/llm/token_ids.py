@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from airmesh.llm.word_arrays import numbered
 
-_REMEMBERED_PARTS = 500_000
+_REMEMBERED_PARTS = 150_000
 _JOINED_PARTS = 2000
 # Stands between parts while a text is split; texts that hold it are encoded whole.
 _CUT = "\x1f"
