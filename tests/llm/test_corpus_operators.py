@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from airmesh.llm import class_ngrams
 from airmesh.llm.class_ngrams import score_texts
 from airmesh.llm.licenses import SIMILARITY, TemplateIndex, scan_licenses
 from airmesh.llm.line_templates import drop_recurring_lines
@@ -152,6 +153,50 @@ def test_language_model_counts_and_beats_word_frequencies(spark, odd, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def turns(rng, n_texts, length=30):
+    """Texts in which two frequent words take turns, each followed by words of its own: a frequent
+    one, and rarer ones that are spelt no differently from those of the other."""
+    follow = {"the": ["cat"] * 8 + [f"{a}{b}xx" for a in "bcdfgh" for b in "ae"],
+              "of": ["dogs"] * 8 + [f"{a}{b}xx" for a in "bcdfgh" for b in "io"]}
+    return [" ".join(f"{first} {rng.choice(follow[first])}" for _ in range(length // 2) for first in follow) for _ in range(n_texts)]
+
+
+def test_word_frequencies_match_counting(spark):
+    texts = [*ODD_TEXTS, *turns(random.Random(3), 20), "Never SEEN before", "never seen"]
+    def tokens(i):
+        return [*re.findall(r"[^\x20\x09-\x0D]+", (texts[i] or "").lower()), " "]
+    counts = Counter(t for i in range(len(texts)) if i % 3 for t in tokens(i))
+    spread = np.log10(sum(counts.values()) + 0.1 * (len(counts) + 1))
+    for r in score_texts(documents(spark, texts), F.col("doc_id") % 3 != 0, classes=4).collect():
+        own = tokens(r.doc_id)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(t in counts for t in own), sum(counts.values()))
+        assert r.base_score == pytest.approx(sum(np.log10(counts[t] + 0.1) - spread for t in own))
+
+
+def test_rarer_words_find_their_own_class(spark, monkeypatch):
+    docs = documents(spark, [*turns(random.Random(5), 60), "unseen words only", None])
+
+    def scores(**settings):
+        return {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") % 5 != 0, classes=6, **settings).collect()}
+
+    monkeypatch.setattr(class_ngrams, "CLUSTERED_SHARE", 0.1)
+    carried = scores()
+    by_ending = scores(own_count=10**9)
+    assert sum(carried[i] for i in range(0, 60, 5)) > 0.95 * sum(by_ending[i] for i in range(0, 60, 5))
+    monkeypatch.setattr(class_ngrams, "CARRIED_SHARE", 0.1)
+    assert scores() == pytest.approx(carried)
+
+
+def test_class_model_is_a_distribution(spark, monkeypatch):
+    monkeypatch.setattr(class_ngrams, "CLUSTERED_SHARE", 0.1)
+    texts = turns(random.Random(6), 30, 20)
+    words = sorted({w for t in texts for w in t.split()})
+    docs = documents(spark, texts + ["", *words])
+    score = {r.doc_id: r.score for r in score_texts(docs, F.col("doc_id") < 30, classes=4).collect()}
+    # A text of one word has the probability of that word after an end token, times that of the end.
+    assert 10 ** score[30] + sum(10 ** score[31 + i] for i in range(len(words))) < 1
+
+
 def test_quality_measures_and_verdicts(spark, odd, empty):
     rng = random.Random(6)
     clean = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80))
