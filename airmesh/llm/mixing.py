@@ -23,7 +23,8 @@ from airmesh.llm.token_files import send_few_texts
 from airmesh.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
-_BUCKETS = 256
+# Places are summed up within buckets of a source: at least so many, and more beyond so many rows each.
+_BUCKETS, _BUCKET_ROWS = 256, 50_000
 _CHUNK = 1 << 16
 
 
@@ -89,15 +90,19 @@ def mix_sources(documents: DataFrame, weight_of: Callable[[int], float], share:
       from 0; null if none is taken. ``copy`` 0 takes every word at most once, and so on.
 
     Rows without words stay and give nothing. Repeated rows are documents of their own, a null
-    source is a source, an empty table gives no rows, and columns of these names are replaced.
+    source is a source, and an empty table gives no rows. Columns of these four names are replaced,
+    all others stay as they are.
     One row per source reaches the driver: a mixture is given by weights per source.
     """
     spark = documents.sparkSession
     documents = documents.drop("mix_size", "mix_source_size", "mix_target", "mix_spans")
-    sized = documents.withColumns({
-        "mix_size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint"),
-        "mix_source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")),
-        "mix_bucket": F.pmod(F.xxhash64("doc_id"), F.lit(_BUCKETS))})
+    buckets = max(_BUCKETS, documents.count() // _BUCKET_ROWS)
+    # The given columns travel as one struct, so that none can clash with those used here.
+    sized = documents.select(
+        F.struct("*").alias("given"), "doc_id",
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint").alias("mix_size"),
+        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("mix_source"),
+        F.xxhash64("doc_id", "text").alias("mix_hash")).withColumn("mix_bucket", F.pmod("mix_hash", F.lit(buckets)))
     per_bucket = materialize(sized.groupBy("mix_source", "mix_bucket").agg(F.sum("mix_size").alias("n")), "source-sizes")
     sizes = {row[0][1:] if row[0] else None: row[1] for row in per_bucket.groupBy("mix_source").agg(F.sum("n")).collect()}
     targets = source_targets(sizes, weight_of, share, max_repeats)
@@ -131,9 +136,9 @@ def mix_sources(documents: DataFrame, weight_of: Callable[[int], float], share:
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     before = per_bucket.select("mix_source", "mix_bucket", F.coalesce(F.sum("n").over(
         earlier.partitionBy("mix_source").orderBy("mix_bucket")), F.lit(0)).alias("before"))
-    in_bucket = earlier.partitionBy("mix_source", "mix_bucket").orderBy("doc_id", "mix_size")
+    in_bucket = earlier.partitionBy("mix_source", "mix_bucket").orderBy("doc_id", "mix_size", "mix_hash")
     placed = (sized.withColumn("mix_begins", F.coalesce(F.sum("mix_size").over(in_bucket), F.lit(0)))
-              .join(F.broadcast(before), ["mix_source", "mix_bucket"])
+              .join(before, ["mix_source", "mix_bucket"])
               .withColumn("mix_begins", F.col("mix_begins") + F.col("before")).drop("before", "mix_bucket"))
 
     key = ["mix_source", "mix_begins", "mix_size"]
@@ -145,7 +150,7 @@ def mix_sources(documents: DataFrame, weight_of: Callable[[int], float], share:
              .withColumn("words", F.least((block + 1) * block_words - begins, size) - F.col("first"))
              .groupBy(*key).agg(F.array_sort(F.collect_list(F.struct("copy", "first", "words", "shard"))).alias("mix_spans")))
     return (placed.join(spans, key, "left").join(F.broadcast(per_source), "mix_source")
-            .drop("mix_source", "mix_begins"))
+            .select("given.*", "mix_size", "mix_source_size", "mix_target", "mix_spans"))
 
 
 def taken_texts(mixed: DataFrame) -> DataFrame:

@@ -137,7 +137,9 @@ def test_mixture_takes_what_it_says(spark, odd, empty):
         words[r.doc_id] += len(r.text.split())
         assert r.n_chars == len(r.text)
     assert all(words[i] == n for i, n in taken.items())
-    assert mix_sources(odd, lambda i: 1, 1.5, 2, 8).count() == len(ODD_TEXTS) + 1
+    own_names = ["before", "mix_source", "mix_bucket", "mix_begins", "given", "block"]
+    crowded = mix_sources(odd.withColumns({c: F.lit(c) for c in own_names}), lambda i: 1, 1.5, 2, 8).collect()
+    assert len(crowded) == len(ODD_TEXTS) + 1 and all(r[c] == c for r in crowded for c in own_names)
     assert taken_texts(mix_sources(empty, lambda i: 1, 1.5, 2, 8)).count() == 0
 
 
