@@ -28,3 +28,13 @@ def test_shared_counts_in_blocks(spark, monkeypatch):
         monkeypatch.setattr(overlap, "GROUPS_PER_BLOCK", size)
         monkeypatch.setattr(overlap, "_PRODUCTS_AT_ONCE", products)
         assert not diff(overlap.shared_counts(members, "g", ["item"]).collect(), want)
+
+
+def test_two_leg_counts_do_not_shuffle_bitmaps(spark):
+    draw = random.Random(8)
+    edges = [(draw.choice([0, 1, draw.randrange(400)]), draw.randrange(400)) for _ in range(3000)]
+    near = {i: {b for a, b in edges if a == i} - {i} for i in range(400)}
+    g = graph.Graph(spark.range(400), spark.createDataFrame(edges, "src bigint, dst bigint"))
+    counts = reach.two_leg_reach_counts(g)
+    assert "bitmap" not in plan(counts)
+    assert not diff(counts.collect(), [(i, len(near[i]), len(near[i].union(*(near[j] for j in near[i])) - {i})) for i in near])
