@@ -5,17 +5,18 @@ parallel edges and self-loops in the sum and in the out-degree; sinks pass nothi
 start at ``reset``. When the round's largest change is within the tolerance the loop stops, and
 the ranks are scaled to add up to the number of vertices.
 
-Parallel edges are merged into weights once and kept partitioned by source. Every vertex also has
-an edge to itself that carries its ranks so far, so a round is one join and one grouping: the
-grouping leaves the ranks partitioned for the next join, and only partial sums are shuffled.
-Several rounds are computed per pass and written as one table, which cuts the lineage; only the
-largest change of each round reaches the driver.
+What a round changes is the round before's change passed on in the same shares, and never negative.
+So only changes travel, and a rank is the sum of its own. Parallel edges are merged into weights once
+and kept partitioned by source. Every vertex also has an edge to itself that carries its rank so far,
+so a round is one join and one grouping with two sums: the grouping leaves the vertices partitioned
+for the next join, and only partial sums are shuffled. Several rounds are computed per pass and written
+as one table, which cuts the lineage; only the largest change of each round reaches the driver.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airmesh.session import fixed_plans, materialize
@@ -23,8 +24,9 @@ from airmesh.session import fixed_plans, materialize
 # Rounds computed per pass before a table is written: the plan grows with this, and a lost
 # executor recomputes at most one pass.
 ROUNDS_PER_PASS = 8
-# Links that one task handles per round.
-LINKS_PER_TASK = 50_000
+# Links that one task handles per round: all cores share the links unless that leaves fewer than
+# the first number to a task, and no task gets more than about the second.
+LINKS_PER_TASK = (50_000, 500_000)
 
 
 def edge_weights(edges: DataFrame) -> DataFrame:
@@ -34,12 +36,22 @@ def edge_weights(edges: DataFrame) -> DataFrame:
     return mult.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("outdeg")).alias("w"))
 
 
-def _advance(links: DataFrame, ranks: DataFrame, reset: float) -> DataFrame:
-    """``id, ranks`` with the ranks of one more round at the end of every vertex's array."""
-    sent = links.join(ranks.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")
+def _advance(links: DataFrame, state: DataFrame, reset: float) -> DataFrame:
+    """``id, change, rank`` after one more round."""
+    sent = links.join(state.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")
     sums = sent.groupBy(F.col("dst").alias("id")).agg(
-        F.sum(F.col("w") * F.element_at("ranks", -1)).alias("s"), F.max(F.when(F.col("own"), F.col("ranks"))).alias("old"))
-    return sums.select("id", F.concat("old", F.array(F.lit(float(reset)) + F.lit(1.0 - reset) * F.col("s"))).alias("ranks"))
+        (F.lit(1.0 - reset) * F.sum(F.col("w") * F.col("change"))).alias("change"), F.sum(F.col("own") * F.col("rank")).alias("old"))
+    return sums.select("id", "change", (F.col("old") + F.col("change")).alias("rank"))
+
+
+def _pass(links: DataFrame, state: DataFrame, reset: float, rounds: int, relative: bool) -> tuple[DataFrame, list[float | None]]:
+    """The state after some more rounds, and the largest change of each."""
+    change = F.col("change") / (F.col("rank") - F.col("change")) if relative else F.col("change")
+    seen = [Observation() for _ in range(rounds)]
+    for largest in seen:
+        state = _advance(links, state, reset).observe(largest, F.max(change).alias("change"))
+    state = materialize(state, "pagerank")
+    return state, [largest.get["change"] for largest in seen]
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-5,
@@ -50,32 +62,29 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     rank when ``relative``), or after ``max_iter`` rounds when that is given. Every round shrinks
     the changes by the factor ``1 - reset`` at least, so the loop always ends.
 
-    Rounds run ``ROUNDS_PER_PASS`` at a time: one pass computes the next few rank vectors side
-    by side, writes them as one table and reads back the largest change of each round, then
-    continues from the first round that settled, so the result is that of one round at a time.
+    Rounds run ``ROUNDS_PER_PASS`` at a time. When one of them settled before the last of its pass, the
+    pass is repeated up to that round, so the result is that of one round at a time.
     """
     ids = vertices.select("id").distinct()
-    weights = edge_weights(edges).withColumn("own", F.lit(False))
-    carry = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("w"), F.lit(True).alias("own"))
+    weights = edge_weights(edges).withColumn("own", F.lit(0.0))
+    carry = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("w"), F.lit(1.0).alias("own"))
     links = materialize(weights.unionByName(carry), "pagerank")
-    tasks = max(1, -(-links.count() // LINKS_PER_TASK))
+    fewest, most = LINKS_PER_TASK
+    n_links = links.count()
+    tasks = max(1, -(-n_links // most), min(ids.sparkSession.sparkContext.defaultParallelism, -(-n_links // fewest)))
     links = links.repartition(tasks, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = ids.select("id", F.array(F.lit(float(reset))).alias("ranks"))
+    state = ids.select("id", F.lit(float(reset)).alias("change"), F.lit(float(reset)).alias("rank"))
     done, settled = 0, False
     with fixed_plans(ids.sparkSession, tasks):
         while not settled and (max_iter is None or done < max_iter):
             width = ROUNDS_PER_PASS if max_iter is None else min(ROUNDS_PER_PASS, max_iter - done)
-            for _ in range(width):
-                ranks = _advance(links, ranks, reset)
-            ranks = materialize(ranks, "pagerank")
-            rank = [F.element_at("ranks", k + 1) for k in range(width + 1)]
-            changes = [F.abs(new - old) / (old if relative else F.lit(1.0)) for old, new in zip(rank, rank[1:])]
-            largest = ranks.agg(*(F.max(change) for change in changes)).first()
-            last = next((k for k, change in enumerate(largest, 1) if change is None or change <= tol), None)
-            settled, done = last is not None, done + width
-            ranks = ranks.select("id", F.array(rank[last or width]).alias("ranks"))
+            ahead, largest = _pass(links, state, reset, width, relative)
+            last = next((k for k, change in enumerate(largest, 1) if change is None or change <= tol), width + 1)
+            if last < width:
+                ahead, _ = _pass(links, state, reset, last, relative)
+            state, settled, done = ahead, last <= width, done + width
     links.unpersist()
-    return _normalised(ranks.select("id", F.element_at("ranks", 1).alias("r0")))
+    return _normalised(state.select("id", F.col("rank").alias("r0")))
 
 
 def _normalised(ranks: DataFrame) -> DataFrame:

@@ -38,3 +38,11 @@ def test_two_leg_counts_do_not_shuffle_bitmaps(spark):
     counts = reach.two_leg_reach_counts(g)
     assert "bitmap" not in plan(counts)
     assert not diff(counts.collect(), [(i, len(near[i]), len(near[i].union(*(near[j] for j in near[i])) - {i})) for i in near])
+
+
+def test_rank_rounds_need_no_sorting(spark):
+    links = spark.createDataFrame([(1, 2, 1.0, 0.0), (1, 1, 0.0, 1.0), (2, 2, 0.0, 1.0)], "src bigint, dst bigint, w double, own double")
+    state = spark.createDataFrame([(1, 0.15, 0.15), (2, 0.15, 0.15)], "id bigint, change double, rank double")
+    step = rank._advance(links, state, 0.15)
+    assert "SortAggregate" not in step._jdf.queryExecution().executedPlan().toString()
+    assert {r.id: round(r.rank, 6) for r in step.collect()} == {1: 0.15, 2: 0.2775}
