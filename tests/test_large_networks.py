@@ -46,3 +46,12 @@ def test_rank_rounds_need_no_sorting(spark):
     step = rank._advance(links, state, 0.15)
     assert "SortAggregate" not in step._jdf.queryExecution().executedPlan().toString()
     assert {r.id: round(r.rank, 6) for r in step.collect()} == {1: 0.15, 2: 0.2775}
+
+
+def test_listed_routes_stay_out_of_the_code_lookup(spark):
+    airports = spark.createDataFrame([{"id": 1, "iata": "AAA"}, {"id": 2, "icao": "BBBB"}], AIRPORT_SCHEMA)
+    ends = [("AAA", 1, "BBBB", 2), ("AAA", None, "BBBB", 2), ("AAA", 1, "CCC", 9)]
+    routes = spark.createDataFrame([dict(zip(("src_airport", "src_airport_id", "dst_airport", "dst_airport_id"), e)) for e in ends], ROUTE_SCHEMA)
+    out = repair.repaired_routes(routes, airports)
+    assert "_code" not in plan(out.filter("status = 'known'"))
+    assert sorted((r.src_airport_id, r.dst_airport_id, r.status) for r in out.collect()) == [(1, 2, "known"), (1, 2, "recovered"), (1, 9, "unresolved")]
