@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from airmesh.functions.geo import haversine_km, metres
 from airmesh.operators import graph as gr
+from airmesh.operators.aggregates import group_edges
 
 
 def coordinate_vertices(airports: DataFrame) -> DataFrame:
@@ -37,9 +38,12 @@ def weighted_graph(airports: DataFrame, routes: DataFrame) -> gr.Graph:
     return gr.Graph(vertices, weigh_edges(gr.route_edges(routes), vertices))
 
 
-def merged_weighted_pairs(g: gr.Graph) -> DataFrame:
-    """Distinct directed pairs without self-loops, with their distance and number of edges.
-    Every edge of a pair joins the same two coordinates, so its distance is the pair's."""
-    return (g.edges.filter(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst")
-            .agg(F.max("distance_m").alias("distance_m"), F.count(F.lit(1)).alias("n_routes")))
+def merged_weighted_pairs(airports: DataFrame, routes: DataFrame) -> gr.Graph:
+    """Coordinate vertices, and the distinct directed pairs without self-loops that routes with stops
+    join, with their number of routes as ``trips`` and their distance.
+
+    Edges are merged before they are weighed: the grouping is by both ends, so it spreads the routes
+    of a hub, and nothing after the joins depends on how they are dealt out."""
+    vertices = coordinate_vertices(airports)
+    pairs = group_edges(gr.route_edges(routes).filter(F.col("src") != F.col("dst")))
+    return gr.Graph(vertices, weigh_edges(pairs, vertices))

@@ -27,12 +27,6 @@ from airmesh.session import materialize
 _DIVE_WIDTH = 1000
 
 
-def weighted_pairs(edges: DataFrame) -> DataFrame:
-    """Distinct directed pairs without self-loops, with their ``w`` in metres."""
-    return (edges.filter(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst").agg(F.min("distance_m").alias("w")))
-
-
 def single_source(pairs: DataFrame, source: DataFrame, target: DataFrame | None = None) -> DataFrame:
     """``id, distance_m, legs, path`` of the best route from the one vertex in ``source(id)`` to
     every vertex it reaches (the source itself with 0 legs).

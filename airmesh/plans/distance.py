@@ -16,6 +16,10 @@ def load_weighted(spark: SparkSession, folder: str) -> gr.Graph:
     return dist.weighted_graph(tables.airports(spark, folder), tables.routes(spark, folder))
 
 
+def load_weighted_pairs(spark: SparkSession, folder: str) -> gr.Graph:
+    return dist.merged_weighted_pairs(tables.airports(spark, folder), tables.routes(spark, folder))
+
+
 def weighted_route_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Every valid edge with the great-circle distance between its airports."""
     return load_weighted(spark, folder).edges.select("src", "dst", "stops", "distance_km", "distance_m")
@@ -45,8 +49,8 @@ def airline_distance_extremes(spark: SparkSession, folder: str) -> DataFrame:
 
 def longest_direct_routes(spark: SparkSession, folder: str, k: int = params.TOP_ROUTES) -> DataFrame:
     """The ``k`` longest directed airport pairs served by a route."""
-    g = load_weighted(spark, folder)
-    pairs = dist.merged_weighted_pairs(g)
+    g = load_weighted_pairs(spark, folder)
+    pairs = g.edges.select("src", "dst", "distance_m", F.col("trips").alias("n_routes"))
     order = [F.col("distance_m").desc(), F.col("src"), F.col("dst")]
     top = pairs.orderBy(*order).limit(k)
     ranked = top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("int"))

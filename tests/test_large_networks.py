@@ -55,3 +55,12 @@ def test_listed_routes_stay_out_of_the_code_lookup(spark):
     out = repair.repaired_routes(routes, airports)
     assert "_code" not in plan(out.filter("status = 'known'"))
     assert sorted((r.src_airport_id, r.dst_airport_id, r.status) for r in out.collect()) == [(1, 2, "known"), (1, 2, "recovered"), (1, 9, "unresolved")]
+
+
+def test_pairs_are_merged_before_they_are_weighed(spark):
+    place = {"name": "n", "country": "c", "latitude": 0.0}
+    airports = spark.createDataFrame([{"id": 1, "longitude": 0.0, **place}, {"id": 2, "longitude": 1.0, **place}], AIRPORT_SCHEMA)
+    routes = spark.createDataFrame([{"src_airport_id": a, "dst_airport_id": b, "stops": 0} for a, b in ((1, 2), (1, 2), (1, 1), (1, 3))], ROUTE_SCHEMA)
+    pairs = distance.merged_weighted_pairs(airports, routes).edges
+    assert plan(pairs).index("Join") < plan(pairs).index("Aggregate")
+    assert [(r.src, r.dst, r.trips) for r in pairs.collect()] == [(1, 2, 2)]
