@@ -9,21 +9,32 @@ What a round changes is the round before's change passed on in the same shares,
 So only changes travel, and a rank is the sum of its own. Parallel edges are merged into weights once
 and kept partitioned by source. Every vertex also has an edge to itself that carries its rank so far,
 so a round is one join and one grouping with two sums: the grouping leaves the vertices partitioned
-for the next join, and only partial sums are shuffled. Several rounds are computed per pass and written
-as one table, which cuts the lineage; only the largest change of each round reaches the driver.
+for the next join, and only partial sums are shuffled. Each round is written as a table, which cuts the
+lineage; only its largest change reaches the driver.
+
+After some rounds the changes of all vertices follow one short recurrence: each is the same
+combination of the few before it. Once that holds as precisely as asked, the rounds still to come are
+summed by the recurrence instead of being run (minimal polynomial extrapolation; Sidi, "Extrapolation
+methods for vector sequences", 1987). Until it does, rounds go on as before.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from airmesh.session import fixed_plans, materialize
 
-# Rounds computed per pass before a table is written: the plan grows with this, and a lost
-# executor recomputes at most one pass.
-ROUNDS_PER_PASS = 8
+# A change is a combination of so many before it, and that is tried every few rounds.
+TERMS = 5
+ROUNDS_PER_TRIAL = 4
 # Links that one task handles per round: all cores share the links unless that leaves fewer than
 # the first number to a task, and no task gets more than about the second.
 LINKS_PER_TASK = (50_000, 500_000)
@@ -44,26 +55,65 @@ def _advance(links: DataFrame, state: DataFrame, reset: float) -> DataFrame:
     return sums.select("id", "change", (F.col("old") + F.col("change")).alias("rank"))
 
 
-def _pass(links: DataFrame, state: DataFrame, reset: float, rounds: int, relative: bool) -> tuple[DataFrame, list[float | None]]:
-    """The state after some more rounds, and the largest change of each."""
-    change = F.col("change") / (F.col("rank") - F.col("change")) if relative else F.col("change")
-    seen = [Observation() for _ in range(rounds)]
-    for largest in seen:
-        state = _advance(links, state, reset).observe(largest, F.max(change).alias("change"))
-    state = materialize(state, "pagerank")
-    return state, [largest.get["change"] for largest in seen]
+def _recent(states: list[DataFrame]) -> DataFrame:
+    """``id, rank`` after the last of some rounds, and the change of each as ``c0, c1, ...``."""
+    last = len(states) - 1
+    rows = reduce(DataFrame.unionByName, [state.withColumn("k", F.lit(k)) for k, state in enumerate(states)])
+    changes = [F.sum(F.when(F.col("k") == k, F.col("change")).otherwise(0.0)).alias(f"c{k}") for k in range(last + 1)]
+    return materialize(rows.groupBy("id").agg(F.sum(F.when(F.col("k") == last, F.col("rank"))).alias("rank"), *changes), "pagerank")
+
+
+def _recurrence(recent: DataFrame) -> np.ndarray:
+    """The factors that best make the last change of every vertex from those before, relative to its
+    rank. Tasks reduce their rows to one small triangle each, which loses no precision."""
+    def triangle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        left = None
+        for batch in batches:
+            rank, *changes = (column.to_numpy() for column in batch.columns)
+            rows = np.stack(changes, axis=1) / rank[:, None]
+            left = np.linalg.qr(rows if left is None else np.vstack([left, rows]), mode="r")
+        if left is not None:
+            yield pa.RecordBatch.from_arrays([pa.array(left.tolist(), pa.list_(pa.float64()))], ["r"])
+
+    rows = np.array([row.r for row in recent.drop("id").mapInArrow(triangle, "r array<double>").collect()])
+    return np.linalg.lstsq(rows[:, :-1], rows[:, -1], rcond=None)[0]
+
+
+def _continued(recent: DataFrame, reset: float, tol: float, accuracy: float, ahead: int) -> DataFrame | None:
+    """``id, rank`` after the round that would end the loop, at most ``ahead`` rounds on; None while the
+    recurrence is not yet as precise as ``accuracy``, relative to each rank."""
+    factors = _recurrence(recent)
+    window, later = np.eye(len(factors)), []
+    for _ in range(ahead):
+        later.append(factors @ window)
+        window = np.vstack([window[1:], later[-1]])
+    later = np.array(later).T
+
+    def largest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                rank, *changes = (column.to_numpy() for column in batch.columns)
+                changes = np.stack(changes, axis=1)
+                missed = np.abs(changes[:, :-1] @ factors - changes[:, -1]) / rank
+                most = [missed.max(), *np.abs(changes[:, 1:] @ later).max(axis=0)]
+                yield pa.RecordBatch.from_arrays([pa.array([most], pa.list_(pa.float64()))], ["m"])
+
+    each = recent.drop("id").mapInArrow(largest, "m array<double>").select(F.posexplode("m").alias("k", "m"))
+    missed, *changes = (row.m for row in each.groupBy("k").agg(F.max("m").alias("m")).orderBy("k").collect())
+    if not missed <= accuracy * reset * abs(1 - factors.sum()):
+        return None
+    rounds = next((k for k, change in enumerate(changes, 1) if change <= tol), ahead)
+    rest = sum(F.lit(float(part)) * F.col(f"c{k}") for k, part in enumerate(later[:, :rounds].sum(axis=1), 1))
+    return recent.select("id", (F.col("rank") + rest).alias("rank"))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: float = 1e-5,
-             max_iter: int | None = None, relative: bool = False) -> DataFrame:
+             max_iter: int | None = None, accuracy: float = 1e-10) -> DataFrame:
     """``id, rank`` for every vertex.
 
-    Stops after the first round whose largest change is at most ``tol`` (relative to the old
-    rank when ``relative``), or after ``max_iter`` rounds when that is given. Every round shrinks
-    the changes by the factor ``1 - reset`` at least, so the loop always ends.
-
-    Rounds run ``ROUNDS_PER_PASS`` at a time. When one of them settled before the last of its pass, the
-    pass is repeated up to that round, so the result is that of one round at a time.
+    The ranks are those after the first round whose largest change is at most ``tol``, or after
+    ``max_iter`` rounds when that is given, to within ``accuracy`` relative to each. Every round
+    shrinks the sum of all changes by the factor ``1 - reset`` at least, so the loop always ends.
     """
     ids = vertices.select("id").distinct()
     weights = edge_weights(edges).withColumn("own", F.lit(0.0))
@@ -74,17 +124,23 @@ def pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.15, tol: fl
     tasks = max(1, -(-n_links // most), min(ids.sparkSession.sparkContext.defaultParallelism, -(-n_links // fewest)))
     links = links.repartition(tasks, "src").persist(StorageLevel.MEMORY_AND_DISK)
     state = ids.select("id", F.lit(float(reset)).alias("change"), F.lit(float(reset)).alias("rank"))
-    done, settled = 0, False
+    longest = math.ceil(math.log(min(1.0, tol / (reset * max(1, n_links)))) / math.log(1 - reset)) + 1
+    longest = longest if max_iter is None else min(longest, max_iter)
+    states, ranks = [], None
     with fixed_plans(ids.sparkSession, tasks):
-        while not settled and (max_iter is None or done < max_iter):
-            width = ROUNDS_PER_PASS if max_iter is None else min(ROUNDS_PER_PASS, max_iter - done)
-            ahead, largest = _pass(links, state, reset, width, relative)
-            last = next((k for k, change in enumerate(largest, 1) if change is None or change <= tol), width + 1)
-            if last < width:
-                ahead, _ = _pass(links, state, reset, last, relative)
-            state, settled, done = ahead, last <= width, done + width
+        for done in range(1, longest + 1):
+            seen = Observation()
+            state = materialize(_advance(links, state, reset).observe(seen, F.max("change").alias("change")), "pagerank")
+            change = seen.get["change"]
+            if change is None or change <= tol:
+                break
+            states = [*states[-TERMS:], state]
+            if len(states) > TERMS and done % ROUNDS_PER_TRIAL == 0 and done < longest:
+                ranks = _continued(_recent(states), reset, tol, accuracy, longest - done)
+                if ranks is not None:
+                    break
     links.unpersist()
-    return _normalised(state.select("id", F.col("rank").alias("r0")))
+    return _normalised((state.select("id", "rank") if ranks is None else ranks).withColumnRenamed("rank", "r0"))
 
 
 def _normalised(ranks: DataFrame) -> DataFrame:

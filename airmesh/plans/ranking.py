@@ -10,7 +10,7 @@ from airmesh.plans import params
 from airmesh.plans.network import load_graph
 from airmesh.session import materialize
 
-APPROX_RELATIVE_TOL = 2e-4
+APPROX_ACCURACY = 1e-3
 
 
 def airport_pagerank(spark: SparkSession, folder: str, reset: float = params.PAGERANK_RESET,
@@ -21,9 +21,9 @@ def airport_pagerank(spark: SparkSession, folder: str, reset: float = params.PAG
 
 
 def approx_pagerank(spark: SparkSession, folder: str, reset: float = params.PAGERANK_RESET) -> DataFrame:
-    """PageRank with a looser, relative stopping rule: fewer rounds, ranks within a percent."""
+    """PageRank that foresees its last rounds less precisely: fewer rounds, ranks within a percent."""
     g = load_graph(spark, folder)
-    return rank.pagerank(g.vertices, g.edges, reset=reset, tol=APPROX_RELATIVE_TOL, relative=True)
+    return rank.pagerank(g.vertices, g.edges, reset=reset, tol=params.PAGERANK_TOL, accuracy=APPROX_ACCURACY)
 
 
 def pagerank_top_bottom(spark: SparkSession, folder: str, k: int = params.PAGERANK_K) -> DataFrame:

@@ -4,8 +4,9 @@ or all rows without a key into one task."""
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
+from math import isclose
 
 from airmesh.compare import diff
 from airmesh.operators import distance, graph, overlap, rank, reach, repair
@@ -64,3 +65,19 @@ def test_pairs_are_merged_before_they_are_weighed(spark):
     pairs = distance.merged_weighted_pairs(airports, routes).edges
     assert plan(pairs).index("Join") < plan(pairs).index("Aggregate")
     assert [(r.src, r.dst, r.trips) for r in pairs.collect()] == [(1, 2, 2)]
+
+
+def test_rank_rounds_are_foreseen(spark, monkeypatch):
+    draw = random.Random(4)
+    ends = [(int(300 * draw.random() ** 3), int(300 * draw.random() ** 3)) for _ in range(3000)]
+    out, ranks, rounds, change = Counter(a for a, _ in ends), [0.15] * 300, 0, 1.0
+    while change > 1e-5:
+        new = [0.15] * 300
+        for a, b in ends:
+            new[b] += 0.85 * ranks[a] / out[a]
+        change, ranks, rounds = max(abs(x - y) for x, y in zip(new, ranks)), new, rounds + 1
+    run, advance = [], rank._advance
+    monkeypatch.setattr(rank, "_advance", lambda *args: run.append(1) or advance(*args))
+    got = rank.pagerank(spark.range(300), spark.createDataFrame(ends, "src bigint, dst bigint")).collect()
+    assert all(isclose(r.rank, ranks[r.id] * 300 / sum(ranks), rel_tol=1e-9) for r in got) and len(got) == 300
+    assert len(run) < rounds / 2
