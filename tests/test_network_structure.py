@@ -9,6 +9,7 @@ from collections import Counter, defaultdict, deque
 import pytest
 
 from airmesh.compare import diff
+from airmesh.operators import core as cores
 from airmesh.operators import graph as gr
 from airmesh.operators.blocks import parts_after_removal
 from airmesh.operators.core import core_numbers
@@ -246,3 +247,16 @@ def test_busiest_airport_over_time(spark, folder):
     routes = {tuple(r) for r in tables.routes(spark, path).select("airline_id", "src_airport_id", "dst_airport_id").collect()}
     feed = [(r.changed_at, (r.airline_id, r.src_airport_id, r.dst_airport_id), r.change_id, r.op) for r in tables.route_changes(spark, path).collect()]
     assert not diff(changes.busiest_airport_over_time(spark, path).collect(), leaders(airports, routes, feed))
+
+
+def test_cores_find_deep_trees_late_and_at_once(spark, monkeypatch):
+    chain = [(i, i + 1) for i in range(60)]
+    mesh = [(a, b) for a in range(100, 105) for b in range(100, a)]
+    edges = chain + mesh + [(60, 100), (0, 200), (0, 201), (102, 70), (70, 71), (71, 103)]
+    ids = sorted({end for edge in edges for end in edge})
+    looked_at, find = [], cores.ringed_vertices
+    monkeypatch.setattr(cores, "ringed_vertices", lambda e: looked_at.append(e.count()) or find(e))
+    want = peeled(neighbours(ids, edges))
+    got = core_numbers(*frames(spark, ids, edges)).collect()
+    assert {r.id: r.core for r in got} == want
+    assert len(looked_at) == 1
