@@ -9,7 +9,7 @@ from itertools import combinations
 from math import isclose
 
 from airmesh.compare import diff
-from airmesh.operators import distance, graph, overlap, rank, reach, repair
+from airmesh.operators import corridor, distance, graph, overlap, rank, reach, repair
 from airmesh.sources.tables import AIRPORT_SCHEMA, ROUTE_SCHEMA
 
 
@@ -81,3 +81,16 @@ def test_rank_rounds_are_foreseen(spark, monkeypatch):
     got = rank.pagerank(spark.range(300), spark.createDataFrame(ends, "src bigint, dst bigint")).collect()
     assert all(isclose(r.rank, ranks[r.id] * 300 / sum(ranks), rel_tol=1e-9) for r in got) and len(got) == 300
     assert len(run) < rounds / 2
+
+
+def test_trips_through_a_hub_are_made_in_shares(spark, monkeypatch):
+    monkeypatch.setattr(corridor, "TRIPS_PER_SHARE", 50)
+    airports = [(i, "a", "A") for i in range(40)] + [(i, "b", "B") for i in range(50, 60)] + [(90, "hub", "C"), (91, "other", "C")]
+    edges = [(i, 90) for i in range(40)] + [(90, i) for i in range(50, 60)] + [(3, 91), (3, 91), (91, 50), (4, 50)]
+    g = graph.Graph(spark.createDataFrame(airports, "id bigint, name string, country string"), spark.createDataFrame(edges, "src bigint, dst bigint"))
+    want = [(a, 90, b, 2, 1) for a in range(40) for b in range(50, 60)] + [(3, 91, 50, 2, 2), (4, None, 50, 1, 1)]
+    assert not diff(corridor.country_itineraries(g, "A", "B").collect(), want)
+    first, second = (g.edges.filter(f"{end} = 90").withColumnRenamed(end, "via") for end in ("dst", "src"))
+    dealt, repeated = corridor._in_shares(first, second)
+    sizes = [r["count"] for r in dealt.join(repeated, ["via", "share"]).groupBy("via", "share").count().collect()]
+    assert sum(sizes) == 400 and len(sizes) > 4 and max(sizes) < 200
