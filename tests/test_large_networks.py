@@ -10,6 +10,7 @@ from math import isclose
 
 from airmesh.compare import diff
 from airmesh.operators import corridor, distance, graph, overlap, rank, reach, repair
+from airmesh.plans import ranking
 from airmesh.sources.tables import AIRPORT_SCHEMA, ROUTE_SCHEMA
 
 
@@ -94,3 +95,16 @@ def test_trips_through_a_hub_are_made_in_shares(spark, monkeypatch):
     dealt, repeated = corridor._in_shares(first, second)
     sizes = [r["count"] for r in dealt.join(repeated, ["via", "share"]).groupBy("via", "share").count().collect()]
     assert sum(sizes) == 400 and len(sizes) > 4 and max(sizes) < 200
+
+
+def test_approximate_ranks_take_fewer_rounds(spark, monkeypatch):
+    draw = random.Random(6)
+    ends = [(int(200 * draw.random() ** 3), int(200 * draw.random() ** 3)) for _ in range(2000)]
+    vertices, edges = spark.range(200), spark.createDataFrame(ends, "src bigint, dst bigint")
+    run, advance = [], rank._advance
+    monkeypatch.setattr(rank, "_advance", lambda *args: run.append(1) or advance(*args))
+    exact = {r.id: r.rank for r in rank.pagerank(vertices, edges).collect()}
+    needed = len(run)
+    near = {r.id: r.rank for r in rank.pagerank(vertices, edges, accuracy=ranking.APPROX_ACCURACY).collect()}
+    assert len(run) - needed < needed
+    assert near.keys() == exact.keys() and all(isclose(near[i], exact[i], rel_tol=0.01) for i in exact)
