@@ -27,7 +27,7 @@ def weigh_edges(edges: DataFrame, vertices: DataFrame, keep: Sequence[str] | Non
     cols = list(edges.columns) if keep is None else list(keep)
     src = vertices.select(F.col("id").alias("src"), F.col("latitude").alias("_lat1"), F.col("longitude").alias("_lon1"))
     dst = vertices.select(F.col("id").alias("dst"), F.col("latitude").alias("_lat2"), F.col("longitude").alias("_lon2"))
-    joined = edges.join(src, "src").join(dst, "dst")
+    joined = edges.join(gr.looked_up(src), "src").join(gr.looked_up(dst), "dst")
     km = haversine_km("_lat1", "_lon1", "_lat2", "_lon2")
     return joined.select(*cols, km.alias("distance_km")).withColumn("distance_m", metres(F.col("distance_km")))
 

@@ -5,9 +5,9 @@ Vertices are one row per ``id`` with attribute columns; edges are one row per ro
 lazy DataFrame plan: filters are ``Column`` predicates that Catalyst pushes below the joins, and
 the scans read only the columns a job uses.
 
-Joins between edges and vertices are plain equi-joins without hints. Spark broadcasts a vertex
-side only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``; otherwise it
-shuffles both sides, and adaptive execution splits the partitions of hub airports.
+Joins between edges and vertices keep a task's vertices in memory and stream the edges past them
+(``looked_up``). Vertices are few and unique, while a hub airport brings a large share of all edges
+to one task, which would have to sort them all for a merge.
 """
 
 from __future__ import annotations
@@ -30,6 +30,11 @@ AIRPORT_ATTRS = ("name", "country")
 COORD_ATTRS = ("name", "country", "latitude", "longitude")
 
 
+def looked_up(vertices: DataFrame) -> DataFrame:
+    """``vertices`` as the side of a join that is kept in memory, so that the other side isn't sorted."""
+    return vertices.hint("shuffle_hash")
+
+
 def airport_vertices(airports: DataFrame, attrs: Sequence[str] = AIRPORT_ATTRS) -> DataFrame:
     """Distinct complete airport rows: ``id`` and ``attrs`` all present (and not NaN).
 
@@ -115,7 +120,7 @@ def subgraph(g: Graph, vertex_pred: Column) -> Graph:
 
 def edges_within(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Edges whose two ends are ids of ``vertices``: two semi-joins, nothing else read."""
-    ids = vertices.select("id")
+    ids = looked_up(vertices.select("id"))
     by_src = edges.join(ids.withColumnRenamed("id", "src"), "src", "left_semi")
     return by_src.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi").select(*edges.columns)
 
@@ -135,7 +140,7 @@ def triplets(g: Graph, attrs: Iterable[str] | None = None) -> DataFrame:
     names = [c for c in g.vertices.columns if c != "id"] if attrs is None else list(attrs)
     src_side = g.vertices.select(F.col("id").alias("src"), *[F.col(a).alias(f"src_{a}") for a in names])
     dst_side = g.vertices.select(F.col("id").alias("dst"), *[F.col(a).alias(f"dst_{a}") for a in names])
-    out = g.edges.join(src_side, "src").join(dst_side, "dst")
+    out = g.edges.join(looked_up(src_side), "src").join(looked_up(dst_side), "dst")
     edge_cols = list(g.edges.columns)
     return out.select(*edge_cols, *[f"src_{a}" for a in names], *[f"dst_{a}" for a in names])
 

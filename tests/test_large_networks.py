@@ -4,6 +4,7 @@ or all rows without a key into one task."""
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from math import isclose
@@ -108,3 +109,14 @@ def test_approximate_ranks_take_fewer_rounds(spark, monkeypatch):
     near = {r.id: r.rank for r in rank.pagerank(vertices, edges, accuracy=ranking.APPROX_ACCURACY).collect()}
     assert len(run) - needed < needed
     assert near.keys() == exact.keys() and all(isclose(near[i], exact[i], rel_tol=0.01) for i in exact)
+
+
+def joins(df) -> set[str]:
+    return set(re.findall(r"\w+Join", df._jdf.queryExecution().sparkPlan().toString()))
+
+
+def test_routes_are_weighed_without_sorting_them(spark):
+    places = spark.createDataFrame([(1, 0.0, 0.0), (2, 0.0, 1.0)], "id bigint, latitude double, longitude double")
+    weighed = distance.weigh_edges(spark.createDataFrame([(1, 2), (1, 2), (1, 3)], "src bigint, dst bigint"), places)
+    assert joins(weighed) == {"ShuffledHashJoin"}
+    assert [(r.src, r.dst, r.distance_m) for r in weighed.collect()] == [(1, 2, 111195)] * 2
