@@ -30,7 +30,7 @@ def has_key(changes: DataFrame) -> Column:
 
 def quarantined(changes: DataFrame) -> DataFrame:
     """Changes that cannot be applied because a key part is missing."""
-    return unique_changes(changes).filter(~has_key(changes)).withColumn("reason", F.lit("null_key"))
+    return unique_changes(changes.filter(~has_key(changes))).withColumn("reason", F.lit("null_key"))
 
 
 def deciding_changes(changes: DataFrame, as_of: Column | None = None) -> DataFrame:

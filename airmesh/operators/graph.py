@@ -104,7 +104,7 @@ def build_graph(vertices: DataFrame, edges: DataFrame, defaults: dict[str, objec
     attrs = [c for c in vertices.columns if c != "id"]
     listed = vertices.withColumn("is_placeholder", F.lit(False))
     ends = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    unlisted = ends.join(vertices.select("id"), "id", "left_anti")
+    unlisted = ends.join(looked_up(vertices.select("id")), "id", "left_anti")
     placeholders = unlisted.select(
         "id",
         *[F.lit(defaults.get(a)).cast(vertices.schema[a].dataType).alias(a) for a in attrs],

@@ -120,3 +120,10 @@ def test_routes_are_weighed_without_sorting_them(spark):
     weighed = distance.weigh_edges(spark.createDataFrame([(1, 2), (1, 2), (1, 3)], "src bigint, dst bigint"), places)
     assert joins(weighed) == {"ShuffledHashJoin"}
     assert [(r.src, r.dst, r.distance_m) for r in weighed.collect()] == [(1, 2, 111195)] * 2
+
+
+def test_placeholders_are_found_without_sorting_route_ends(spark):
+    vertices = spark.createDataFrame([(1, "a"), (2, "b")], "id bigint, name string")
+    g = graph.build_graph(vertices, spark.createDataFrame([(1, 2), (1, 3), (3, 1)], "src bigint, dst bigint"), {"name": "unknown"})
+    assert joins(g.vertices) == {"ShuffledHashJoin"}
+    assert not diff(g.vertices.collect(), [(1, "a", False), (2, "b", False), (3, "unknown", True)])
