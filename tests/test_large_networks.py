@@ -10,7 +10,7 @@ from itertools import combinations
 from math import isclose
 
 from airmesh.compare import diff
-from airmesh.operators import corridor, distance, graph, overlap, rank, reach, repair
+from airmesh.operators import corridor, distance, graph, overlap, paths, rank, reach, repair
 from airmesh.plans import ranking
 from airmesh.sources.tables import AIRPORT_SCHEMA, ROUTE_SCHEMA
 
@@ -127,3 +127,10 @@ def test_placeholders_are_found_without_sorting_route_ends(spark):
     g = graph.build_graph(vertices, spark.createDataFrame([(1, 2), (1, 3), (3, 1)], "src bigint, dst bigint"), {"name": "unknown"})
     assert joins(g.vertices) == {"ShuffledHashJoin"}
     assert not diff(g.vertices.collect(), [(1, "a", False), (2, "b", False), (3, "unknown", True)])
+
+
+def test_reachable_airports_are_found_without_merging_routes(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 2), (2, 3), (3, 4), (2, 1), (1, 1)], "src bigint, dst bigint")
+    sources = spark.createDataFrame([(1,)], "id bigint")
+    assert not re.search(r"Aggregate \[src", plan(reach.reachable_within(edges, sources, 1)))
+    assert not diff(reach.reachable_within(edges, sources, 2).collect(), [(2, 1), (3, 2)])
