@@ -5,9 +5,10 @@ compared by total ``distance_m`` (whole metres, so sums are exact), then by legs
 list element by element.
 
 Shortest routes use a frontier Bellman-Ford: each round extends only the vertices whose best
-path improved in the previous round and keeps, per vertex, the least ``(distance, legs, path)``.
-Because the ordering is lexicographic and prefixes of best paths are best paths, one entry per
-vertex is exact. Each round is written as a table, which cuts the lineage; only whether the frontier is empty reaches the driver.
+route improved in the previous round and keeps the least cost per vertex. A cost is one number, the
+distance followed by the legs, so a task sums up a hub's edges without holding or sorting them, and
+ids are listed for the wanted route alone. Each round is written as a table, which cuts the lineage;
+only whether the frontier is empty reaches the driver.
 
 The longest simple route within a bounded number of legs is found exactly by meeting in the
 middle: two-leg half-routes from the source and into the target, joined on the middle airport.
@@ -21,64 +22,76 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airmesh.operators.graph import looked_up
 from airmesh.session import materialize
 
 # Partial routes followed per leg by the dive that opens the search for long routes.
 _DIVE_WIDTH = 1000
+# A cost holds the number of legs in its last bits and the metres above them.
+_LEG_BITS = 20
+_PARTS = (f"shiftright(cost, {_LEG_BITS}) distance_m", f"cast(cost & {(1 << _LEG_BITS) - 1} as int) legs")
+_ROUTE = "path array<bigint>, legs int, distance_m bigint"
 
 
-def single_source(pairs: DataFrame, source: DataFrame, target: DataFrame | None = None) -> DataFrame:
-    """``id, distance_m, legs, path`` of the best route from the one vertex in ``source(id)`` to
-    every vertex it reaches (the source itself with 0 legs).
-
-    With ``target(id)``, frontier entries already longer than the best known route to the target
-    are dropped, since no extension can become shorter.
-    """
-    adj = materialize(pairs.select("src", "dst", "w"), "routes").repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    best = source.select(
-        "id", F.lit(0).cast("bigint").alias("distance_m"), F.lit(0).alias("legs"),
-        F.array(F.col("id").cast("bigint")).alias("path"))
-    best = materialize(best, "routes")
+def _costs(pairs: DataFrame, source: DataFrame, target: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``id, cost`` of every vertex that ``source(id)`` reaches, and the pairs as ``src, dst, cost``."""
+    legs = materialize(pairs.select("src", "dst", (F.shiftleft("w", _LEG_BITS) + 1).alias("cost")), "routes")
+    adj = legs.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    best = materialize(source.select("id", F.lit(0).cast("bigint").alias("cost")), "routes")
     frontier = best
     while True:
         if target is not None:
             frontier = _within_bound(frontier, best, target)
-        ext = (frontier.withColumnRenamed("id", "src").join(adj, "src")
-               .select(F.col("dst").alias("id"),
-                       F.struct((F.col("distance_m") + F.col("w")).alias("distance_m"),
-                                (F.col("legs") + 1).alias("legs"),
-                                F.concat(F.col("path"), F.array(F.col("dst"))).alias("path")).alias("c")))
-        cand = ext.groupBy("id").agg(F.min("c").alias("c"))
-        old = best.select("id", F.struct("distance_m", "legs", "path").alias("o"))
-        merged = cand.join(old, "id", "full")
-        better = F.col("c").isNotNull() & (F.col("o").isNull() | (F.col("c") < F.col("o")))
-        step = (merged.select("id", F.when(better, F.col("c")).otherwise(F.col("o")).alias("b"),
-                              better.alias("improved"))
-                .select("id", F.col("b.distance_m").alias("distance_m"), F.col("b.legs").alias("legs"),
-                        F.col("b.path").alias("path"), "improved"))
-        step = materialize(step, "routes")
+        near = looked_up(frontier.select(F.col("id").alias("src"), F.col("cost").alias("so_far")))
+        found = adj.join(near, "src").groupBy(F.col("dst").alias("id")).agg(F.min(F.col("so_far") + F.col("cost")).alias("new"))
+        better = F.coalesce(F.col("new") < F.col("cost"), F.col("cost").isNull())
+        step = materialize(found.join(best, "id", "full").select("id", F.least("cost", "new").alias("cost"), better.alias("improved")), "routes")
         frontier = step.filter("improved").drop("improved")
         best = step.drop("improved")
         if frontier.isEmpty():
             adj.unpersist()
-            return best.select("id", "distance_m", F.col("legs").cast("int").alias("legs"), "path")
+            return best, legs
 
 
 def _within_bound(frontier: DataFrame, best: DataFrame, target: DataFrame) -> DataFrame:
-    """Frontier rows no longer than the best known route to the target; all rows while the
+    """Frontier rows no costlier than the best known route to the target; all rows while the
     target is unreached. The bound is a one-row aggregate, so joining it is a broadcast."""
-    bound = (best.join(target.select("id"), "id")
-             .agg(F.min("distance_m").alias("_bound")))
+    bound = best.join(target.select("id"), "id").agg(F.min("cost").alias("_bound"))
     return (frontier.crossJoin(F.broadcast(bound))
-            .filter(F.col("_bound").isNull() | (F.col("distance_m") <= F.col("_bound")))
+            .filter(F.col("_bound").isNull() | (F.col("cost") <= F.col("_bound")))
             .drop("_bound"))
 
 
+def single_source(pairs: DataFrame, source: DataFrame) -> DataFrame:
+    """``id, distance_m, legs`` of the best route from the one vertex in ``source(id)`` to every
+    vertex it reaches (the source itself with 0 legs)."""
+    return _costs(pairs, source)[0].selectExpr("id", *_PARTS)
+
+
 def shortest_route(pairs: DataFrame, source: DataFrame, target: DataFrame) -> DataFrame:
     """One row ``path, legs, distance_m`` for the best route from source to target; no rows when
-    the target is unreachable or either id is missing."""
-    best = single_source(pairs, source, target)
-    return best.join(target.select("id"), "id").select("path", "legs", "distance_m")
+    the target is unreachable or either id is missing.
+
+    Pairs that lie on best routes are followed back from the target, leg by leg. All best routes have
+    equally many legs, so the smallest id list takes the smallest next vertex from the source on.
+    """
+    best, legs = _costs(pairs, source, target)
+    end = best.join(target.select("id"), "id").selectExpr("id", "cost", *_PARTS).first()
+    spark = pairs.sparkSession
+    if end is None:
+        return spark.createDataFrame([], _ROUTE)
+    known = best.filter(F.col("cost") <= end["cost"])
+    at = [known.select(F.col("id").alias(side), F.col("cost").alias(f"{side}_cost")) for side in ("src", "dst")]
+    used = materialize(legs.join(looked_up(at[0]), "src").join(looked_up(at[1]), "dst")
+                       .filter(F.col("src_cost") + F.col("cost") == F.col("dst_cost")).select("src", "dst"), "routes")
+    ahead, steps = spark.createDataFrame([(end["id"],)], "dst bigint"), []
+    for _ in range(end["legs"]):
+        steps.append(materialize(used.join(ahead, "dst", "left_semi"), "routes"))
+        ahead = steps[-1].select(F.col("src").alias("dst")).distinct()
+    path = [ahead.first()["dst"]]
+    for step in reversed(steps):
+        path.append(step.filter(F.col("src") == path[-1]).agg(F.min("dst")).first()[0])
+    return spark.createDataFrame([(path, end["legs"], end["distance_m"])], _ROUTE)
 
 
 def shortest_routes(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame, k: int) -> DataFrame:
@@ -91,7 +104,7 @@ def shortest_routes(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame
     promising ones finds routes to compare with.
     """
     spark = pairs.sparkSession
-    empty = spark.createDataFrame([], "path array<bigint>, legs int, distance_m bigint")
+    empty = spark.createDataFrame([], _ROUTE)
     source, target = source_id.first(), target_id.first()
     found = empty
     if source is not None and target is not None and source["id"] != target["id"]:
@@ -224,7 +237,7 @@ def _longest_by_bounds(pairs: DataFrame, source_id: DataFrame, target_id: DataFr
     partial routes finds a long route to compare with; the search after it is complete, so the dive
     only decides how much is searched.
     """
-    empty = pairs.sparkSession.createDataFrame([], "path array<bigint>, legs int, distance_m bigint")
+    empty = pairs.sparkSession.createDataFrame([], _ROUTE)
     source, target = source_id.first(), target_id.first()
     if source is None or target is None or source["id"] == target["id"]:
         return empty

@@ -134,3 +134,17 @@ def test_reachable_airports_are_found_without_merging_routes(spark):
     sources = spark.createDataFrame([(1,)], "id bigint")
     assert not re.search(r"Aggregate \[src", plan(reach.reachable_within(edges, sources, 1)))
     assert not diff(reach.reachable_within(edges, sources, 2).collect(), [(2, 1), (3, 2)])
+
+
+def written(monkeypatch) -> list[str]:
+    """The columns of every table that path searches write from now on."""
+    columns, write = [], paths.materialize
+    monkeypatch.setattr(paths, "materialize", lambda df, tag: columns.extend(df.columns) or write(df, tag))
+    return columns
+
+
+def test_distances_are_found_without_listing_ways(spark, monkeypatch):
+    columns = written(monkeypatch)
+    pairs = spark.createDataFrame([(1, 2, 5), (2, 3, 5), (1, 3, 10), (3, 1, 1)], "src bigint, dst bigint, w bigint")
+    assert not diff(paths.single_source(pairs, spark.createDataFrame([(1,)], "id bigint")).collect(), [(1, 0, 0), (2, 5, 1), (3, 10, 1)])
+    assert "path" not in columns
