@@ -148,3 +148,12 @@ def test_distances_are_found_without_listing_ways(spark, monkeypatch):
     pairs = spark.createDataFrame([(1, 2, 5), (2, 3, 5), (1, 3, 10), (3, 1, 1)], "src bigint, dst bigint, w bigint")
     assert not diff(paths.single_source(pairs, spark.createDataFrame([(1,)], "id bigint")).collect(), [(1, 0, 0), (2, 5, 1), (3, 10, 1)])
     assert "path" not in columns
+
+
+def test_only_the_shortest_route_is_listed(spark, monkeypatch):
+    columns = written(monkeypatch)
+    ends = [(1, 3, 1), (1, 4, 2), (1, 2, 1), (3, 5, 2), (4, 5, 1), (2, 6, 9), (5, 9, 1)]
+    pairs = spark.createDataFrame(ends, "src bigint, dst bigint, w bigint")
+    source, target = (spark.createDataFrame([(i,)], "id bigint") for i in (1, 9))
+    assert [tuple(r) for r in paths.shortest_route(pairs, source, target).collect()] == [([1, 3, 5, 9], 3, 4)]
+    assert "path" not in columns
