@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from airmesh.operators.graph import looked_up
+
 
 def _report(counts: DataFrame, checks: Sequence[str]) -> DataFrame:
     """Unpivots a one-row DataFrame of counts into ``check, n`` rows, in the given order."""
@@ -24,8 +26,11 @@ def _missing(col: str) -> Column:
 
 
 def repeats(df: DataFrame) -> DataFrame:
-    """One row: ``n_rows`` and ``n_distinct`` (NaN equals NaN and nulls equal nulls)."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """One row: ``n_rows`` and ``n_distinct`` (NaN equals NaN and nulls equal nulls).
+
+    Few rows are repeated, so they are dealt out before they are grouped: a task then holds one share
+    of moderate size instead of all rows it reads."""
+    distinct = df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return distinct.agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
 
 
@@ -60,9 +65,9 @@ def route_quality(routes: DataFrame, airports: DataFrame) -> DataFrame:
     """How many route rows fail each check."""
     ids = airports.select("id").distinct()
     flagged = (routes
-               .join(ids.select(F.col("id").alias("src_airport_id"), F.lit(True).alias("_src_known")),
+               .join(looked_up(ids.select(F.col("id").alias("src_airport_id"), F.lit(True).alias("_src_known"))),
                      "src_airport_id", "left")
-               .join(ids.select(F.col("id").alias("dst_airport_id"), F.lit(True).alias("_dst_known")),
+               .join(looked_up(ids.select(F.col("id").alias("dst_airport_id"), F.lit(True).alias("_dst_known"))),
                      "dst_airport_id", "left"))
     unknown = ((F.col("src_airport_id").isNotNull() & F.col("_src_known").isNull())
                | (F.col("dst_airport_id").isNotNull() & F.col("_dst_known").isNull()))

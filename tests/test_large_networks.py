@@ -10,7 +10,7 @@ from itertools import combinations
 from math import isclose
 
 from airmesh.compare import diff
-from airmesh.operators import corridor, distance, graph, overlap, paths, rank, reach, repair
+from airmesh.operators import corridor, distance, graph, overlap, paths, quality, rank, reach, repair
 from airmesh.plans import ranking
 from airmesh.sources.tables import AIRPORT_SCHEMA, ROUTE_SCHEMA
 
@@ -157,3 +157,10 @@ def test_only_the_shortest_route_is_listed(spark, monkeypatch):
     source, target = (spark.createDataFrame([(i,)], "id bigint") for i in (1, 9))
     assert [tuple(r) for r in paths.shortest_route(pairs, source, target).collect()] == [([1, 3, 5, 9], 3, 4)]
     assert "path" not in columns
+
+
+def test_rows_are_dealt_out_before_repeats_are_counted(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a")], "a bigint, b string")
+    counted = quality.repeats(rows)
+    assert plan(counted).rindex("Aggregate") < plan(counted).index("Repartition")
+    assert not diff(counted.collect(), [(3, 2)])
