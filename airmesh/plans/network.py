@@ -104,11 +104,11 @@ def incoming_neighbor_lists(spark: SparkSession, folder: str) -> DataFrame:
 def country_pair_route_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Routes, distinct airport pairs and distinct airlines per ordered pair of countries."""
     g = load_triplet_graph(spark, folder, edge_extra=("airline_id",))
-    t = gr.triplets(g, attrs=["country"])
-    return t.groupBy("src_country", "dst_country").agg(
-        F.count(F.lit(1)).alias("n_routes"),
-        F.count_distinct("src", "dst").alias("n_airport_pairs"),
-        F.count_distinct("airline_id").alias("n_airlines"))
+    countries = ["src_country", "dst_country"]
+    pairs = gr.triplets(gr.Graph(g.vertices, agg.group_edges(g.edges)), attrs=["country"])
+    flown = gr.triplets(g, attrs=["country"]).groupBy(*countries, "airline_id").agg(F.count(F.lit(1)).alias("n"))
+    per_pair = pairs.groupBy(*countries).agg(F.sum("trips").alias("n_routes"), F.count(F.lit(1)).alias("n_airport_pairs"))
+    return per_pair.join(flown.groupBy(*countries).agg(F.count("airline_id").alias("n_airlines")), countries)
 
 
 def two_leg_reach_counts(spark: SparkSession, folder: str) -> DataFrame:

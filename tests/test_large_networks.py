@@ -11,7 +11,7 @@ from math import isclose
 
 from airmesh.compare import diff
 from airmesh.operators import corridor, distance, graph, overlap, paths, quality, rank, reach, repair
-from airmesh.plans import ranking
+from airmesh.plans import network, ranking
 from airmesh.sources.tables import AIRPORT_SCHEMA, ROUTE_SCHEMA
 
 
@@ -164,3 +164,14 @@ def test_rows_are_dealt_out_before_repeats_are_counted(spark):
     counted = quality.repeats(rows)
     assert plan(counted).rindex("Aggregate") < plan(counted).index("Repartition")
     assert not diff(counted.collect(), [(3, 2)])
+
+
+def test_countries_are_paired_without_repeating_routes(spark, tmp_path):
+    airports = [{"id": i, "name": "n", "country": c} for i, c in ((1, "A"), (2, "B"), (3, "B"))]
+    ends = [(1, 2, 7), (1, 2, 7), (1, 3, 8), (1, 3, None), (2, 3, None), (1, 9, 7)]
+    routes = [{"src_airport_id": a, "dst_airport_id": b, "airline_id": c, "stops": 0} for a, b, c in ends]
+    spark.createDataFrame(airports, AIRPORT_SCHEMA).write.parquet(str(tmp_path / "airports.parquet"))
+    spark.createDataFrame(routes, ROUTE_SCHEMA).write.parquet(str(tmp_path / "routes.parquet"))
+    counts = network.country_pair_route_counts(spark, str(tmp_path))
+    assert "Expand" not in plan(counts)
+    assert not diff(counts.select("src_country", "dst_country", "n_routes", "n_airport_pairs", "n_airlines").collect(), [("A", "B", 4, 2, 2), ("B", "B", 1, 1, 0)])
