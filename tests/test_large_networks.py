@@ -10,7 +10,7 @@ from itertools import combinations
 from math import isclose
 
 from airmesh.compare import diff
-from airmesh.operators import corridor, distance, graph, overlap, paths, quality, rank, reach, repair
+from airmesh.operators import changes, corridor, distance, graph, overlap, paths, quality, rank, reach, repair
 from airmesh.plans import network, ranking
 from airmesh.sources.tables import AIRPORT_SCHEMA, ROUTE_SCHEMA
 
@@ -175,3 +175,10 @@ def test_countries_are_paired_without_repeating_routes(spark, tmp_path):
     counts = network.country_pair_route_counts(spark, str(tmp_path))
     assert "Expand" not in plan(counts)
     assert not diff(counts.select("src_country", "dst_country", "n_routes", "n_airport_pairs", "n_airlines").collect(), [("A", "B", 4, 2, 2), ("B", "B", 1, 1, 0)])
+
+
+def test_only_changes_without_a_key_are_compared_for_quarantine(spark):
+    feed = spark.createDataFrame([(1, None, 2, 3), (1, None, 2, 3), (2, 1, 2, 3)], "change_id bigint, airline_id bigint, src_airport_id bigint, dst_airport_id bigint")
+    kept = changes.quarantined(feed)
+    assert plan(kept).index("Aggregate") < plan(kept).index("Filter")
+    assert not diff(kept.collect(), [(1, None, 2, 3, "null_key")])
