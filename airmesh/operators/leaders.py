@@ -2,7 +2,8 @@
 
 Time is cut into slices that are settled apart from each other. The load of every vertex at the
 start of a slice is the sum of its changes before, and inside a slice only vertices can lead whose
-highest load there reaches what some vertex of the group never falls below.
+highest load there reaches what some vertex of the group never falls below. Most vertices are too
+small for that at any time, and are left out before time is cut.
 """
 
 from __future__ import annotations
@@ -11,19 +12,20 @@ from heapq import heappop, heappush
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airmesh.operators.changes import KEY, has_key
+from airmesh.operators.graph import edges_within, looked_up
 from airmesh.session import materialize
 
 SLICE_MICROS = 7 * 24 * 3600 * 1_000_000
 _RUNS = "grp string, slice bigint, at bigint, id bigint, peak bigint"
 
 
-def load_changes(routes: DataFrame, changes: DataFrame) -> DataFrame:
+def load_changes(routes: DataFrame, changes: DataFrame, vertices: DataFrame) -> DataFrame:
     """``id, at, change``: by how much the served routes from and to a vertex change at a moment, in
-    microseconds; a null ``at`` is what it has from the first.
+    microseconds; a null ``at`` is what it has from the first. Only routes between ``vertices`` count.
 
     A route is served from the first if ``routes`` has it, and from or until each of its changes
     after that; of several at one moment the one with the highest ``change_id`` counts.
@@ -33,8 +35,8 @@ def load_changes(routes: DataFrame, changes: DataFrame) -> DataFrame:
                .select(*KEY, F.unix_micros("changed_at").alias("at"), F.when(F.col("d.op") == "drop", 0).otherwise(1).alias("served")))
     before = F.coalesce(F.lag("served").over(Window.partitionBy(*KEY).orderBy("at")), F.lit(0))
     steps = begun.unionByName(decided).withColumn("change", F.col("served") - before).filter(F.col("change") != 0)
-    ends = F.explode(F.array("src_airport_id", "dst_airport_id")).alias("id")
-    return steps.select(ends, "at", "change").groupBy("id", "at").agg(F.sum("change").alias("change")).filter(F.col("change") != 0)
+    steps = edges_within(steps.select(F.col("src_airport_id").alias("src"), F.col("dst_airport_id").alias("dst"), "at", "change"), vertices)
+    return steps.select(F.explode(F.array("src", "dst")).alias("id"), "at", "change").groupBy("id", "at").agg(F.sum("change").alias("change")).filter(F.col("change") != 0)
 
 
 def _loads(changed: DataFrame) -> DataFrame:
@@ -53,11 +55,25 @@ def _loads(changed: DataFrame) -> DataFrame:
             .unionByName(after.select("id", "slice", "at", (F.col("load") + F.col("moved")).alias("load"))))
 
 
+def _contenders(vertices: DataFrame, changed: DataFrame) -> DataFrame:
+    """``id, grp`` of the vertices that can ever lead their group: with all their rises and none of their
+    falls they reach what some vertex of the group keeps with all its falls and none of its rises."""
+    def total(counts: Column) -> Column:
+        return F.sum(F.when(F.col("at").isNull() | counts, F.col("change")).otherwise(0))
+
+    spans = (changed.groupBy("id").agg(total(F.col("change") < 0).alias("least"), total(F.col("change") > 0).alias("most"))
+             .join(vertices, "id"))
+    floors = spans.groupBy("grp").agg(F.max("least").alias("floor"))
+    return spans.join(floors, "grp").filter((F.col("most") >= F.col("floor")) & (F.col("most") > 0)).select("id", "grp")
+
+
 def leaders_over_time(vertices: DataFrame, changed: DataFrame, group: str) -> DataFrame:
     """``group, valid_from, valid_to, id, peak_load``: for every group of ``vertices`` the longest
     unbroken periods in which one vertex has the highest load above zero, ties to the lowest id.
     ``valid_from`` is null from the first, ``valid_to`` (exclusive) while it lasts."""
-    loads = materialize(_loads(changed).join(vertices.select("id", F.col(group).alias("grp")), "id"), "loads")
+    changed = materialize(changed, "loads")
+    able = materialize(_contenders(vertices.select("id", F.col(group).alias("grp")), changed), "loads")
+    loads = materialize(_loads(changed.join(looked_up(able.select("id")), "id", "left_semi")).join(able, "id"), "loads")
     spans = loads.groupBy("grp", "slice", "id").agg(F.min("load").alias("least"), F.max("load").alias("most"))
     floors = spans.groupBy("grp", "slice").agg(F.max("least").alias("floor"))
     able = spans.join(floors, ["grp", "slice"]).filter((F.col("most") >= F.col("floor")) & (F.col("most") > 0)).select("grp", "slice", "id")

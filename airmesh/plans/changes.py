@@ -58,11 +58,6 @@ def opened_and_closed_connections(spark: SparkSession, folder: str) -> DataFrame
 def busiest_airport_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """For each country, which airport had most routes and from when to when, as changes took effect."""
     airports = gr.valid_airports(tables.airports(spark, folder))
-    ends = {"src": "src_airport_id", "dst": "dst_airport_id"}
-
-    def valid(rows: DataFrame) -> DataFrame:
-        return gr.edges_within(rows.withColumnsRenamed({v: k for k, v in ends.items()}), airports).withColumnsRenamed(ends)
-
-    changed = load_changes(valid(tables.routes(spark, folder)), valid(tables.route_changes(spark, folder)))
+    changed = load_changes(tables.routes(spark, folder), tables.route_changes(spark, folder), airports)
     periods = leaders_over_time(airports, changed, "country")
     return periods.join(airports.select("id", "name"), "id").select("country", "valid_from", "valid_to", "id", "name", "peak_load")

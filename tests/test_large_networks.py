@@ -10,9 +10,10 @@ from itertools import combinations
 from math import isclose
 
 from airmesh.compare import diff
-from airmesh.operators import changes, corridor, distance, graph, overlap, paths, quality, rank, reach, repair
-from airmesh.plans import network, ranking
+from airmesh.operators import changes, connections, corridor, distance, graph, leaders, overlap, paths, quality, rank, reach, repair
+from airmesh.plans import airlines, network, ranking
 from airmesh.sources.tables import AIRPORT_SCHEMA, ROUTE_SCHEMA
+from conftest import data_folder
 
 
 def plan(df) -> str:
@@ -182,3 +183,10 @@ def test_only_changes_without_a_key_are_compared_for_quarantine(spark):
     kept = changes.quarantined(feed)
     assert plan(kept).index("Aggregate") < plan(kept).index("Filter")
     assert not diff(kept.collect(), [(1, None, 2, 3, "null_key")])
+
+
+def test_only_possible_leaders_are_followed(spark):
+    vertices = spark.createDataFrame([(1, "A"), (2, "A"), (3, "A"), (4, "B")], "id bigint, grp string")
+    changed = spark.createDataFrame([(1, None, 10), (1, 5, -4), (2, None, 2), (2, 6, 5), (3, None, 3), (3, 7, 2), (3, 8, -1), (4, 9, 1)],
+                                    "id bigint, at bigint, change bigint")
+    assert sorted(r.id for r in leaders._contenders(vertices, changed).collect()) == [1, 2, 4]
