@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airmesh.operators.graph import looked_up
+
 KEY = ["airline_id", "src_airport_id", "dst_airport_id"]
 ATTRS = ["codeshare", "stops", "equipment"]
 UNKNOWN_CODE = "\\N"
@@ -85,10 +87,12 @@ def changed_connections(routes: DataFrame, decisions: DataFrame) -> DataFrame:
     """``src, dst, change`` of the directed pairs of different airports that gain their first route
     (``opened``) or lose their last one (``closed``) through ``decisions``.
 
-    Routes without an airline are never decided on and stay. Routes and decisions meet in one
-    aggregate per key and one per pair, so no join has to handle hub airports.
+    Routes without an airline are never decided on and stay. Only pairs that a decision names can change,
+    so the routes of all others are left out before routes and decisions meet in one aggregate per key
+    and one per pair.
     """
-    before = routes.select(*KEY, F.lit(True).alias("before"), F.lit(None).cast("boolean").alias("present"))
+    named = looked_up(decisions.select(*KEY[1:]))
+    before = routes.join(named, KEY[1:], "left_semi").select(*KEY, F.lit(True).alias("before"), F.lit(None).cast("boolean").alias("present"))
     decided = decisions.select(*KEY, F.lit(False).alias("before"), "present")
     per_key = (before.unionByName(decided).filter(F.col("src_airport_id") != F.col("dst_airport_id"))
                .groupBy(*KEY).agg(F.bool_or("before").alias("before"), F.bool_or("present").alias("present")))

@@ -190,3 +190,12 @@ def test_only_possible_leaders_are_followed(spark):
     changed = spark.createDataFrame([(1, None, 10), (1, 5, -4), (2, None, 2), (2, 6, 5), (3, None, 3), (3, 7, 2), (3, 8, -1), (4, 9, 1)],
                                     "id bigint, at bigint, change bigint")
     assert sorted(r.id for r in leaders._contenders(vertices, changed).collect()) == [1, 2, 4]
+
+
+def test_routes_of_pairs_without_a_decision_are_left_out(spark):
+    routes = spark.createDataFrame([(1, 5, 6), (1, 6, 7), (None, 6, 7), (1, 8, 9)], "airline_id bigint, src_airport_id bigint, dst_airport_id bigint")
+    decided = spark.createDataFrame([(1, 5, 6, False), (1, 6, 7, False), (2, 7, 5, True)],
+                                    "airline_id bigint, src_airport_id bigint, dst_airport_id bigint, present boolean")
+    out = changes.changed_connections(routes, decided)
+    assert "Join LeftSemi" in plan(out)
+    assert not diff(out.collect(), [(5, 6, "closed"), (7, 5, "opened")])
