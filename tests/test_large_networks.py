@@ -199,3 +199,20 @@ def test_routes_of_pairs_without_a_decision_are_left_out(spark):
     out = changes.changed_connections(routes, decided)
     assert "Join LeftSemi" in plan(out)
     assert not diff(out.collect(), [(5, 6, "closed"), (7, 5, "opened")])
+
+
+def test_first_bar_needs_few_pairs(spark, monkeypatch):
+    draw = random.Random(4)
+    edges = [(draw.randrange(30), draw.randrange(30)) for _ in range(200)]
+    flown = Counter((a, b) for a, b in edges if a != b)
+    options = Counter()
+    for (a, via), n in flown.items():
+        for (start, b), m in flown.items():
+            if start == via and a != b and (a, b) not in flown:
+                options[a, b] += n * m
+    want = sorted((-n, a, b) for (a, b), n in options.items())[:5]
+    for sources, destinations in ((20, 20_000), (2, 3)):
+        monkeypatch.setattr(connections, "_FIRST_SOURCES", sources)
+        monkeypatch.setattr(connections, "_FIRST_DESTINATIONS", destinations)
+        got = connections.most_wanted_links(spark.createDataFrame(edges, "src bigint, dst bigint"), 5).collect()
+        assert sorted((-r.n_options, r.src, r.dst) for r in got) == want
