@@ -58,15 +58,20 @@ def current_routes(routes: DataFrame, decisions: DataFrame) -> DataFrame:
     """The routes table after the decisions: unchanged keys keep all their rows; a dropped key
     loses all its rows; an added or updated key has one row with the deciding attributes and
     the airline and airport codes of its existing rows, or ``\\N``, the table's mark for an unknown
-    code."""
-    decided_keys = decisions.select(*KEY)
-    kept = routes.join(decided_keys, KEY, "left_anti")
-    codes = routes.join(decided_keys, KEY, "left_semi").groupBy(*KEY).agg(
-        *[F.min(code).alias(code) for code in ("airline", "src_airport", "dst_airport")])
-    live = decisions.filter("present").join(codes, KEY, "left").fillna(UNKNOWN_CODE, ["airline", "src_airport", "dst_airport"])
-    rebuilt = live.select("airline", "airline_id", "src_airport", "src_airport_id", "dst_airport",
-                          "dst_airport_id", *ATTRS)
-    return kept.select(*rebuilt.columns).unionByName(rebuilt)
+    code.
+
+    Routes and decisions meet in one shuffle by key; routes without a whole key take no part in it."""
+    codes = ["airline", "src_airport", "dst_airport"]
+    columns = ["airline", "airline_id", "src_airport", "src_airport_id", "dst_airport", "dst_airport_id", *ATTRS]
+    keyed = routes.filter(has_key(routes)).select(*columns, F.lit(None).cast("boolean").alias("present"))
+    decided = decisions.select(*KEY, *ATTRS, "present", *[F.lit(None).cast("string").alias(code) for code in codes])
+    of_key = Window.partitionBy(*KEY)
+    known = [F.min(code).over(of_key).alias(f"known_{code}") for code in codes]
+    met = keyed.unionByName(decided).select("*", F.count("present").over(of_key).alias("n_decisions"), *known)
+    is_route = F.col("present").isNull()
+    rows = met.filter(F.col("present") | (is_route & (F.col("n_decisions") == 0))).withColumns(
+        {code: F.when(is_route, F.col(code)).otherwise(F.coalesce(f"known_{code}", F.lit(UNKNOWN_CODE))) for code in codes})
+    return routes.filter(~has_key(routes)).select(*columns).unionByName(rows.select(*columns))
 
 
 def service_periods(changes: DataFrame) -> DataFrame:

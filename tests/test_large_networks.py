@@ -216,3 +216,15 @@ def test_first_bar_needs_few_pairs(spark, monkeypatch):
         monkeypatch.setattr(connections, "_FIRST_DESTINATIONS", destinations)
         got = connections.most_wanted_links(spark.createDataFrame(edges, "src bigint, dst bigint"), 5).collect()
         assert sorted((-r.n_options, r.src, r.dst) for r in got) == want
+
+
+def test_routes_meet_decisions_in_one_shuffle(spark):
+    routes = spark.createDataFrame([dict(zip(("airline", "airline_id", "src_airport", "src_airport_id", "dst_airport", "dst_airport_id", "stops"), r)) for r in (
+        ("XA", 1, "AAA", 5, "BBB", 6, 0), ("XA", 1, "AAA", 5, "BBB", 6, 1), ("XA", 1, "BBB", 6, "CCC", 7, 0),
+        ("XB", 2, "AAA", 5, "BBB", 6, 3), ("XB", 2, "AAA", 5, "BBB", 6, 3), ("XC", None, "AAA", 5, "BBB", 6, 0))], ROUTE_SCHEMA)
+    decided = spark.createDataFrame([(1, 5, 6, True, None, 2, "738"), (1, 6, 7, False, None, None, None), (3, 6, 5, True, None, 0, "320")],
+                                    "airline_id bigint, src_airport_id bigint, dst_airport_id bigint, present boolean, codeshare string, stops int, equipment string")
+    out = changes.current_routes(routes, decided)
+    assert "Join" not in plan(out)
+    got = sorted((r.airline, r.airline_id or 0, r.src_airport, r.dst_airport, r.stops) for r in out.collect())
+    assert got == sorted([("XA", 1, "AAA", "BBB", 2), ("XB", 2, "AAA", "BBB", 3), ("XB", 2, "AAA", "BBB", 3), ("XC", 0, "AAA", "BBB", 0), ("\\N", 3, "\\N", "\\N", 0)])
