@@ -228,3 +228,9 @@ def test_routes_meet_decisions_in_one_shuffle(spark):
     assert "Join" not in plan(out)
     got = sorted((r.airline, r.airline_id or 0, r.src_airport, r.dst_airport, r.stops) for r in out.collect())
     assert got == sorted([("XA", 1, "AAA", "BBB", 2), ("XB", 2, "AAA", "BBB", 3), ("XB", 2, "AAA", "BBB", 3), ("XC", 0, "AAA", "BBB", 0), ("\\N", 3, "\\N", "\\N", 0)])
+
+
+def test_airline_profile_merges_routes_before_joining(spark):
+    profile = plan(airlines.airline_network_profile(spark, data_folder("sf0.001")))
+    assert "distinct" not in profile and "first(" not in profile
+    assert re.search(r"Aggregate \[airline_id#\d+L, src#\d+L, dst#\d+L\]", profile)
