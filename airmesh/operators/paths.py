@@ -102,6 +102,9 @@ def shortest_routes(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame
     grow from the source by one leg at a time, and one goes on only if, by the shortest way from
     where it stands, it would still be among the best ``k`` known. A first dive that follows the most
     promising ones finds routes to compare with.
+
+    A route is as much longer than the shortest one as the detours of its legs add up to, so the search
+    after the dive needs only legs whose own detour keeps within the longest route found.
     """
     spark = pairs.sparkSession
     empty = spark.createDataFrame([], _ROUTE)
@@ -110,15 +113,21 @@ def shortest_routes(pairs: DataFrame, source_id: DataFrame, target_id: DataFrame
     if source is not None and target is not None and source["id"] != target["id"]:
         source, target = source["id"], target["id"]
         back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "w")
-        ahead = single_source(back, target_id).select(F.col("id").alias("dst"), F.col("distance_m").alias("rest"))
-        legs = materialize(pairs.filter((F.col("src") != target) & (F.col("dst") != source)).join(ahead, "dst").select("src", "dst", "w", "rest"), "routes")
+        toward = materialize(single_source(back, target_id), "routes")
+        ahead = toward.select(F.col("id").alias("dst"), F.col("distance_m").alias("rest"))
+        here = toward.select(F.col("id").alias("src"), F.col("distance_m").alias("direct"))
+        legs = materialize(pairs.filter((F.col("src") != target) & (F.col("dst") != source)).join(looked_up(ahead), "dst").join(looked_up(here), "src")
+                           .select("src", "dst", "w", "rest", (F.col("w") + F.col("rest") - F.col("direct")).alias("detour")), "routes")
+        shortest = toward.filter(F.col("id") == source).first()
         start = spark.createDataFrame([([source], source, 0)], "path array<bigint>, last bigint, d bigint")
         best = [F.col("distance_m"), F.col("legs"), F.col("path")]
         limit = None
         for width in (_DIVE_WIDTH, None):
             partial, found = start, empty
+            if limit is not None:
+                legs = materialize(legs.filter(F.col("detour") <= limit - shortest["distance_m"]), "routes")
             while not partial.isEmpty():
-                step = (partial.join(legs, F.col("last") == F.col("src")).filter(~F.array_contains("path", F.col("dst")))
+                step = ((F.broadcast(partial) if width else partial).join(legs, F.col("last") == F.col("src")).filter(~F.array_contains("path", F.col("dst")))
                         .select(F.concat("path", F.array("dst")).alias("path"), F.col("dst").alias("last"), (F.col("d") + F.col("w")).alias("d"), "rest"))
                 if limit is not None:
                     step = step.filter(F.col("d") + F.col("rest") <= limit)

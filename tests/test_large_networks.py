@@ -234,3 +234,20 @@ def test_airline_profile_merges_routes_before_joining(spark):
     profile = plan(airlines.airline_network_profile(spark, data_folder("sf0.001")))
     assert "distinct" not in profile and "first(" not in profile
     assert re.search(r"Aggregate \[airline_id#\d+L, src#\d+L, dst#\d+L\]", profile)
+
+
+def test_search_after_the_dive_leaves_out_long_detours(spark, monkeypatch):
+    kept, materialize = [], paths.materialize
+
+    def counted(df, tag):
+        out = materialize(df, tag)
+        if "detour" in df.columns and "path" not in df.columns:
+            kept.append(out.count())
+        return out
+
+    monkeypatch.setattr(paths, "materialize", counted)
+    legs = [(1, 2, 1), (2, 9, 1), (1, 3, 2), (3, 9, 2)] + [leg for i in range(10, 20) for leg in ((1, i, 50), (i, 9, 50))]
+    ends = [spark.createDataFrame([(i,)], "id bigint") for i in (1, 9)]
+    got = paths.shortest_routes(spark.createDataFrame(legs, "src bigint, dst bigint, w bigint"), *ends, 2).collect()
+    assert [(r.position, r.path, r.distance_m) for r in got] == [(1, [1, 2, 9], 2), (2, [1, 3, 9], 4)]
+    assert kept[0] == 24 and kept[1] < 24 and len(kept) == 2
