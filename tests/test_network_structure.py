@@ -105,6 +105,19 @@ def test_cores_and_triangles(spark, seed):
     assert not diff(triangles(*frames(spark, ids, edges)).collect(), rows)
 
 
+def test_triangles_compare_every_pair_of_lists_once(spark):
+    ids, edges = random_network(3)
+    counted = triangles(*frames(spark, ids, edges))
+    assert counted._jdf.queryExecution().optimizedPlan().toString().count("array_intersect") == 1
+
+
+def test_triangles_with_missing_ends_and_repeated_rows(spark):
+    ids, edges = [1, 2, 3, 4, 4, None], [(1, 2), (2, 1), (2, 3), (3, 1), (3, 1), (3, 3), (4, None), (None, 1), (None, None)]
+    alone = [(4, 0, 0, None), (4, 0, 0, None), (None, 0, 0, None)]
+    assert not diff(triangles(*frames(spark, ids, edges)).collect(), [(i, 2, 1, 1.0) for i in (1, 2, 3)] + alone)
+    assert not diff(triangles(*frames(spark, ids[3:], [])).collect(), alone)
+
+
 def reached(starts, onward):
     legs, queue = dict.fromkeys(starts, 0), deque(starts)
     while queue:
