Split delivered lines fewer times when checking numbers (headerless_airport_lines)

Symptom: headerless_airport_lines took 2439 CPU seconds a GB, nearly all in the stage that checks the lines.
Fix: one pass over the split fields checks all numeric columns, so the filter names them once for it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 149 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 35 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1611 -> 257 s, shuffle 0.22 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.95 GB, longest task 93 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 378 -> 157 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -62,6 +62,22 @@ def first_field(clean: Column) -> Column:
     return F.regexp_replace(piece, r'^"(.*)"$', "$1")
 
 
+def _any_bad_number(vals: Column, schema: T.StructType) -> Column:
+    """Whether any of the fields that should be numbers isn't one. ``vals`` is named once: a filter on
+    the status splits the line anew wherever it is named."""
+    places: dict[str, list[int]] = {}
+    for i, f in enumerate(schema.fields):
+        if num := _numeric_type(f.dataType):
+            places.setdefault(num, []).append(i)
+
+    def bad(text: Column, i: Column) -> Column:
+        found = F.lit(False)
+        for num, at in places.items():
+            found = found | (i.isin(at) & csvline.is_bad_number(text, num))
+        return found
+    return F.size(F.filter(vals, bad)) > 0
+
+
 def classify(lines: DataFrame) -> DataFrame:
     """Adds ``layout``, ``status`` ('skipped', 'accepted', 'rejected'), ``reason`` and the field
     ``vals`` (array of strings) to each line of ``lines(file_name, line_no, line)``."""
@@ -75,14 +91,7 @@ def classify(lines: DataFrame) -> DataFrame:
     df = df.withColumn("_wf", csvline.well_formed(F.col("_clean")))
     df = df.withColumn("vals", F.when(F.col("_wf"), csvline.values(csvline.raw_fields(F.col("_clean")))))
     width = _by_layout({k: F.lit(len(v.fields)) for k, v in LAYOUTS.items()})
-    bad = {}
-    for layout, schema in LAYOUTS.items():
-        checks = [csvline.is_bad_number(F.get(F.col("vals"), i), _numeric_type(f.dataType))
-                  for i, f in enumerate(schema.fields) if _numeric_type(f.dataType)]
-        any_bad = checks[0]
-        for c in checks[1:]:
-            any_bad = any_bad | c
-        bad[layout] = any_bad
+    bad = {layout: _any_bad_number(F.col("vals"), schema) for layout, schema in LAYOUTS.items()}
     reason = (F.when(F.col("layout").isNull(), F.lit("unknown_layout"))
               .when(~F.col("_wf"), F.lit("unbalanced_quote"))
               .when(F.size("vals") != width, F.lit("field_count"))

@@ -242,6 +242,18 @@ def test_schema_types(spark):
     assert isinstance(types["stops"], T.IntegerType) and isinstance(types["airline_id"], T.LongType)
 
 
+def test_a_line_is_not_split_for_each_number_in_it(spark, edge_lines):
+    for layout in feeds.LAYOUTS:
+        rows = feeds.typed_rows(feeds.classify(edge_lines), layout)
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") <= 5
+
+
+def test_lines_without_text_have_no_values(spark):
+    lines = spark.createDataFrame([("airports-1.dat", 1, None), ("airports-1.dat", 2, ""), (None, 3, "5,x")], FEED_LINE_SCHEMA)
+    rows = feeds.typed_rows(feeds.classify(lines), "airports").collect()
+    assert [tuple(r) for r in rows] == [("airports-1.dat", 1, *[None] * 14)]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_delivered_airports_replace_current_rows(spark, folder):
     path = data_folder(folder)
