Split only the lines of files without a header (headerless_airport_lines)

Symptom: headerless_airport_lines split and checked every airports line and shuffled the accepted ones, though few files come without a header.
Evidence: on 0.01 GB of tables 66222 rows were checked and shuffled for 3898 in the result. Where no file was without a header the work was for nothing, so cost jumped once there were some.
Fix: the files without a header are found first and written down, so Spark knows how few they are and joins them without a shuffle; only their lines are set apart and split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 463 -> 149 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 35 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1611 -> 257 s, shuffle 0.22 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.95 GB, longest task 93 -> 9 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 378 -> 157 s, shuffle 0.04 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.16 GB, longest task 29 -> 4 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -6,10 +6,11 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airmesh.operators import feeds, quality
 from airmesh.plans.quality import CANONICAL_ORDER
-from airmesh.session import work_dir
+from airmesh.session import materialize, work_dir
 from airmesh.sources import tables
 
 
@@ -84,11 +85,13 @@ def raw_dialect_airport_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def headerless_airport_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted lines of airports files without a header, first four columns named by position."""
+    """Accepted lines of airports files without a header, first four columns named by position.
+
+    The files are found first, and their lines set apart, so that no other line is split into fields."""
     lines = tables.feed_lines(spark, folder)
-    rows = feeds.typed_rows(feeds.classify(lines), "airports")
-    return rows.join(feeds.headerless_files(lines), "file_name", "left_semi").select(
-        "file_name", "line_no", "id", "name", "city", "country")
+    files = materialize(feeds.headerless_files(lines), "headerless")
+    own = materialize(lines.filter(feeds.layout_of(F.col("file_name")) == "airports").join(files, "file_name", "left_semi"), "headerless")
+    return feeds.typed_rows(feeds.classify(own), "airports").select("file_name", "line_no", "id", "name", "city", "country")
 
 
 def split_trim_lines(spark: SparkSession, folder: str) -> DataFrame:

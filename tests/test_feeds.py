@@ -236,6 +236,20 @@ def test_headerless_files(spark, tmp_path):
         ("airports-0000020.dat", 1, 5, "Kappa"), ("airports-0000020.dat", 2, 6, "Lambda")]
 
 
+def test_only_lines_of_headerless_files_are_split(spark, tmp_path, monkeypatch):
+    # Invented file contents for the test.
+    rest = ',"Nu","N","Aland","NNN","NNNN",1,2,3,1,"E","Reg/N","airport","user"'
+    lines = [("airports-1.dat", 1, "id,name"), ("airports-1.dat", 2, f"1{rest}"), ("airports-2.dat", 1, None), ("airports-2.dat", 2, f"2{rest}"),
+             ("airports-3.dat", 1, f"3{rest}"), ("airports-3.dat", 1, f"3{rest}"), ("airports-3.dat", 2, "x,y"), ("routes-4.dat", 1, f"4{rest}"), (None, 1, f"5{rest}")]
+    spark.createDataFrame(lines, FEED_LINE_SCHEMA).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    split, classify = [], feeds.classify
+    monkeypatch.setattr(feeds, "classify", lambda df: split.append(df) or classify(df))
+    got = feed_jobs.headerless_airport_lines(spark, str(tmp_path)).collect()
+    place = ("Nu", "N", "Aland")
+    assert not diff(got, [("airports-2.dat", 1, None, None, None, None), ("airports-2.dat", 2, 2, *place), *[("airports-3.dat", 1, 3, *place)] * 2])
+    assert {r.file_name for r in split[0].collect()} == {"airports-2.dat", "airports-3.dat"}
+
+
 def test_schema_types(spark):
     df = feed_jobs.parse_route_lines(spark, data_folder("sf0.001"))
     types = {f.name: f.dataType for f in df.schema.fields}
