Count word pairs by checksum before naming them (op13_collocations)

Symptom: op13_collocations shuffled 1482 MB for 0.51 GB of documents, as a power of 1.27 of the input, at 762 CPU seconds a GB.
Evidence: counting pairs shuffled 929 MB, 50 million pairs written out as text, of which 73 thousand are frequent. The pass for longer phrases then built and checksummed the text of every pair again.
Fix: pairs are first counted by a checksum made from those of their words. Only pairs that may be frequent are then named and counted exactly, in the same pass as the longer phrases. There are still three passes over the texts.
Effect: at 0.6 GB of input CPU 1025 -> 749 s, shuffle 1.60 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.89 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 11154 -> 7581 s, shuffle 20.10 -> 16.39 GB, spill 16.96 -> 15.81 GB, read 18.50 -> 18.48 GB, longest task 128 -> 96 s, peak JVM execution memory of a task 885 -> 884 MB; with hot keys, at 0.6 GB of input CPU 431 -> 280 s, shuffle 0.35 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -1,9 +1,10 @@
 """Finds phrases whose words occur together far more often than by chance.
 
-Counting goes over the texts once for words, once for pairs and once for all longer phrases. A
-phrase can only be frequent if every part of it is, so each pass counts only phrases whose words,
-or pairs, may be frequent; a bitmap of fixed size, made from the counts before, tells which. It
-never misses a frequent one, so the counts are exact.
+Counting goes over the texts three times: for words, for pairs and for all phrases. A phrase can
+only be frequent if every part of it is. Most pairs of frequent words are rare, so pairs are first
+counted by a checksum, which is shorter than their words; the last pass then names and counts only
+phrases whose words and pairs may be frequent. Bitmaps of fixed size, made from the counts before,
+tell which. They never miss a frequent one, so the counts are exact.
 
 The counts are then two streams, as in stream-based language model estimation (Heafield et al.,
 "Scalable Modified Kneser-Ney Language Model Estimation", 2013): one in the order of the phrases'
@@ -14,6 +15,8 @@ the streams, spills them to disk and splits the stretch of a part that very many
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,62 +34,107 @@ _BITMAP = 1 << 15
 _TOP_SHARES = 64
 
 
-def count_phrases(documents: DataFrame, shortest: int, longest: int, marks: dict[int, np.ndarray]) -> DataFrame:
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    for batch in text_slices(batches):
+        langs = batch.column("lang")
+        for lang in langs.unique().to_pylist():
+            yield lang, batch.column("text").filter(pc.equal(langs, lang))
+
+
+def _words_in(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The number of every word in order, the distinct words, and the piece of text each word is in."""
+    pieces, _ = split_parts(mapped(texts, _PIECES), "\n")
+    parts, piece = split_parts(pieces, " ")
+    return *numbered(parts), piece
+
+
+def _word_sums(lang: str, words: pa.Array) -> np.ndarray:
+    """A checksum of every word and its language, the same as in ``mark_phrases``."""
+    return crc32_of_each(joined(pa.scalar(lang, pa.large_string()), words))
+
+
+def _pair_sums(sums: np.ndarray) -> np.ndarray:
+    """Checksums of every two words in a row, from those of the words."""
+    return sums[:-1] * np.uint32(31) + sums[1:]
+
+
+def _marked(marks: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    place = sums % _MARKS
+    return (marks[place >> 3] >> (place & 7)) & 1 == 1
+
+
+def count_phrases(documents: DataFrame, shortest: int, longest: int, marks: tuple[np.ndarray, np.ndarray] | None = None) -> DataFrame:
     """``lang, words, phrase, n`` for phrases of ``shortest`` to ``longest`` words. ``marks`` has
-    bitmaps by phrase length; phrases of that length without a mark, and all that hold one, are
-    left out."""
+    bitmaps for words and for pairs; phrases that hold one without a mark are left out."""
     shared = documents.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches):
-        for batch in text_slices(batches):
-            langs = batch.column("lang")
-            for lang in langs.unique().to_pylist():
-                yield from phrases(lang, batch.column("text").filter(pc.equal(langs, lang)))
-
-    def phrases(lang, texts):
-        pieces, _ = split_parts(mapped(texts, _PIECES), "\n")
-        parts, piece = split_parts(pieces, " ")
-        codes, words = numbered(parts)
-        runs, names = codes, words
-        for length in range(1, longest + 1):
-            if length > 1:
-                runs, names = longer_runs(runs, names, length - 1, codes, words, piece)
-            if length in shared.value and len(names):
-                place = crc32_of_each(joined(pa.scalar(lang, pa.large_string()), names)) % _MARKS
-                marked = (shared.value[length][place >> 3] >> (place & 7)) & 1 == 1
-                runs = np.where((runs >= 0) & marked[runs], runs, -1)
-            if length >= shortest:
-                n = np.bincount(runs[runs >= 0], minlength=len(names))
-                met = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([lang] * len(met), pa.string()), pa.array(np.full(len(met), length, np.int32)),
-                    names.take(pa.array(met)).cast(pa.string()), pa.array(n[met])], names=["lang", "words", "phrase", "n"])
-
-    texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
-    return (texts.mapInArrow(count, "lang string, words int, phrase string, n bigint")
+        for lang, texts in _by_language(batches):
+            codes, words, piece = _words_in(texts)
+            runs, names, pairs = codes, words, None
+            if shared.value:
+                sums = _word_sums(lang, words)[codes]
+                runs = np.where(_marked(shared.value[0], sums), runs, -1)
+                pairs = _marked(shared.value[1], _pair_sums(sums))
+            for length in range(1, longest + 1):
+                if length > 1:
+                    runs, names = longer_runs(runs, names, length - 1, codes, words, piece, pairs if length == 2 else None)
+                if length >= shortest:
+                    n = np.bincount(runs[runs >= 0], minlength=len(names))
+                    met = np.flatnonzero(n)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([lang] * len(met), pa.string()), pa.array(np.full(len(met), length, np.int32)),
+                        names.take(pa.array(met)).cast(pa.string()), pa.array(n[met])], names=["lang", "words", "phrase", "n"])
+
+    return (_texts(documents).mapInArrow(count, "lang string, words int, phrase string, n bigint")
             .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")))
 
 
-def mark_phrases(phrases: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size with a mark at the checksum of every phrase (``lang, phrase``)."""
-    place = F.crc32(F.concat_ws(" ", "lang", "phrase")) % _MARKS
-    found = (phrases.groupBy(F.floor(place / _BITMAP).alias("part")).agg(F.bitmap_construct_agg(place % _BITMAP).alias("bits")).toArrow())
+def count_pair_sums(documents: DataFrame, marks: np.ndarray) -> DataFrame:
+    """``sum, n``: how often pairs of marked words occur, by checksum. Pairs that share one are counted together."""
+    shared = documents.sparkSession.sparkContext.broadcast(marks)
+
+    def count(batches):
+        for lang, texts in _by_language(batches):
+            codes, words, piece = _words_in(texts)
+            own = _word_sums(lang, words)
+            marked = _marked(shared.value, own)[codes]
+            pairs = marked[:-1] & marked[1:] & (piece[:-1] == piece[1:])
+            sums, n = np.unique(_pair_sums(own[codes])[pairs], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(sums.astype(np.int64)), pa.array(n)], names=["sum", "n"])
+
+    return _texts(documents).mapInArrow(count, "sum bigint, n bigint").groupBy("sum").agg(F.sum("n").alias("n"))
+
+
+def mark_sums(sums: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a mark at every checksum ``sum``."""
+    place = F.col("sum") % _MARKS
+    found = (sums.groupBy(F.floor(place / _BITMAP).alias("part")).agg(F.bitmap_construct_agg(place % _BITMAP).alias("bits")).toArrow())
     out = np.zeros((_MARKS // _BITMAP, _BITMAP // 8), np.uint8)
     for part, bits in zip(found.column("part").to_pylist(), found.column("bits").to_pylist()):
         out[part] = np.frombuffer(bits, np.uint8)
     return out.reshape(-1)
 
 
+def mark_phrases(words: DataFrame) -> np.ndarray:
+    """A bitmap with a mark at the checksum of every word (``lang, phrase``)."""
+    return mark_sums(words.select(F.crc32(F.concat_ws(" ", "lang", "phrase")).alias("sum")))
+
+
 def frequent_phrases(documents: DataFrame, longest: int, min_count: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of 1 to ``longest`` words that occur ``min_count`` times or more within one
     language, as ``lang, words, phrase, n``; and all word occurrences by language, as ``lang, total``."""
     often = F.col("n") >= min_count
-    words = materialize(count_phrases(documents, 1, 1, {}), "words")
-    found, marks = words.filter(often), {}
-    for shortest, last in ((2, min(longest, 2)), (3, longest)):
-        if last >= shortest:
-            marks[shortest - 1] = mark_phrases(found.filter(F.col("words") == shortest - 1))
-            found = found.unionByName(materialize(count_phrases(documents, shortest, last, marks).filter(often), "phrases"))
+    words = materialize(count_phrases(documents, 1, 1), "words")
+    found = words.filter(often)
+    if longest > 1:
+        marked = mark_phrases(found)
+        pairs = mark_sums(count_pair_sums(documents, marked).filter(often))
+        found = found.unionByName(materialize(count_phrases(documents, 2, longest, (marked, pairs)).filter(often), "phrases"))
     return found, words.groupBy("lang").agg(F.sum("n").alias("total"))
 
 

@@ -46,14 +46,17 @@ def joined(first: pa.Array | pa.Scalar, rest: pa.Array) -> pa.Array:
 
 
 def longer_runs(runs: np.ndarray, names: pa.Array, length: int, codes: np.ndarray, words: pa.Array,
-                group: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+                group: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, pa.Array]:
     """Numbers and names of runs of ``length + 1`` words, from those of ``length``.
 
     ``runs`` has the number of the run that starts at each word, or -1 for none. A longer run is
-    there if both runs inside it are, and if all its words are of one ``group``.
+    there if both runs inside it are, and if all its words are of one ``group``. ``wanted`` says for
+    each place where a longer run can start whether that run is needed; others are left out.
     """
     n = max(0, len(codes) - length)
     both = (runs[:n] >= 0) & (runs[1:n + 1] >= 0) & (group[:n] == group[length:length + n])
+    if wanted is not None:
+        both &= wanted
     at = np.flatnonzero(both)
     keys, place = np.unique(runs[at] * len(words) + codes[at + length], return_inverse=True)
     longer = np.full(len(codes), -1, np.int64)

@@ -15,6 +15,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from airmesh.compare import diff
+from airmesh.llm import collocations as phrases
 from airmesh.llm.collocations import collocations, cut_score
 from airmesh.llm.importance_resampling import crc32_of_each, resample_documents
 from airmesh.llm.token_counts import TokenCounter, count_tokens, default_pieces
@@ -139,6 +140,19 @@ def test_collocations_match_counting_all_phrases(spark, odd, empty, part_of_long
     assert collocations(empty).collect() == []
 
 
+@pytest.mark.parametrize("longest", [1, 2, 3])
+def test_rare_pairs_are_not_counted_by_name(spark, monkeypatch, longest):
+    draw = random.Random(8)
+    rows = [(" ".join(draw.choices("abcdefghijklmnopqrst", k=20)) + draw.choice([" new york", ". x", ""]), draw.choice(["en", None])) for _ in range(100)]
+    counted, count = [], phrases.count_phrases
+    monkeypatch.setattr(phrases, "count_phrases", lambda *args: counted.append(count(*args)) or counted[-1])
+    settings = dict(longest=longest, min_count=12, part_of_longer=100, top=25)
+    got = collocations(spark.createDataFrame([*rows, (None, "en"), ("", None)], "text string, lang string"), **settings).collect()
+    assert not diff(got, phrases_by_counting(rows, **settings)) and bool(got) == (longest > 1)
+    pairs = [r.n for df in counted for r in df.filter("words = 2").collect()]
+    assert all(n >= 12 for n in pairs) and bool(pairs) == (longest > 1)
+
+
 def test_scores_past_64_bits(spark):
     a, total, left, right = 9 * 10**12, 10**13, 9 * 10**12, 9 * 10**12 + 1
     counts = spark.createDataFrame([(a, total, left, right)], "a bigint, total bigint, l bigint, r bigint")
